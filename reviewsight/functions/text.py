@@ -29,7 +29,7 @@ def clean_base64(raw: str | Column) -> Column:
     padding in the middle of the value.
     """
     stripped = F.regexp_replace(_col(raw), BASE64_NOISE, "")
-    return F.regexp_replace(stripped, "=+$", "")
+    return F.rtrim(stripped, F.lit("="))
 
 
 def base64_text(raw: str | Column, strict: bool = False) -> Column:
