@@ -434,3 +434,49 @@ def matched_sentiment_ranking_job(spark: SparkSession, data_dir: str) -> DataFra
         scratch_path(spark, "matched-ranking"),
         verbose=False,
     ).result
+
+
+# Graph algorithms ---------------------------------------------------------------
+
+
+def mutual_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.mutual_friendships(tb.friendships(spark, data_dir))
+
+
+def friendship_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.friendship_triangles(tb.friendships(spark, data_dir))
+
+
+def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.friend_components(tb.friendships(spark, data_dir))
+
+
+def reviewer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.reviewer_pagerank(tb.friendships(spark, data_dir))
+
+
+def friendship_kcore(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.friendship_kcore(tb.friendships(spark, data_dir))
+
+
+def hops_from_top_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    top = R.top_reviewers(tb.reviews(spark, data_dir), 1).select(F.col("user_id").alias("node"))
+    return GA.hops_from(tb.friendships(spark, data_dir), top)
+
+
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.friend_communities(tb.friendships(spark, data_dir))
