@@ -31,6 +31,8 @@ def scan_positional(
         .option("enforceSchema", True)
         .option("quote", "")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -48,6 +50,8 @@ def scan_named(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -55,6 +55,8 @@ def write_single_tsv(df: DataFrame, path: str, overwrite: bool = False) -> None:
         .option("header", False)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -94,7 +96,14 @@ def write_csv_extract(df: DataFrame, path: str, limit: int | None = None, overwr
     """Write ``df`` (or its first ``limit`` rows) as one headerless CSV file."""
     out = df.limit(limit) if limit is not None else df
     mode = "overwrite" if overwrite else "errorifexists"
-    out.coalesce(1).write.mode(mode).option("header", False).csv(path)
+    (
+        out.coalesce(1)
+        .write.mode(mode)
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
