@@ -480,3 +480,10 @@ def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewsight.operators import graph_algorithms as GA
 
     return GA.friend_communities(tb.friendships(spark, data_dir))
+
+
+def star_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators.rating_model import star_rating_from_text as predict
+
+    r, lx, sw = _rls(spark, data_dir)
+    return predict(r, tb.businesses(spark, data_dir), lx, sw)
