@@ -254,3 +254,38 @@ SELECT r.business_id, r.review_id, r.user_id, r.review_text, r.review_date,
        b.stars, b.review_count, b.categories
 FROM reviews r JOIN businesses b ON r.business_id = b.business_id
 """
+
+
+def review_bursts(reviews: DataFrame, days: int = 28, min_reviews: int = 5, z: float = 3.0) -> DataFrame:
+    """Days on which a business got far more reviews than over its trailing window.
+
+    Daily counts per business come first (one row per business and day); the
+    trailing mean and deviation over the previous ``days`` calendar days are a
+    range window over that small table, so a busy business contributes at
+    most one row per day to any window partition.
+    """
+    day = F.to_date(review_timestamp("review_date")).alias("day")
+    daily = (
+        reviews.select("business_id", day)
+        .where(F.col("day").isNotNull())
+        .groupBy("business_id", "day")
+        .agg(F.count(F.lit(1)).alias("n_reviews"))
+    )
+    epoch_day = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("business_id").orderBy(epoch_day).rangeBetween(-days, -1)
+    # Days without reviews count as zero in the trailing mean and deviation.
+    total = F.coalesce(F.sum("n_reviews").over(w), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("n_reviews") * F.col("n_reviews")).over(w), F.lit(0))
+    scored = daily.select(
+        "business_id",
+        "day",
+        "n_reviews",
+        (total / days).alias("trailing_mean"),
+        F.sqrt(F.greatest(squares / days - (total / days) * (total / days), F.lit(0.0))).alias("trailing_sd"),
+    )
+    burst = (F.col("n_reviews") >= min_reviews) & (
+        F.col("n_reviews") > F.col("trailing_mean") + z * F.greatest(F.col("trailing_sd"), F.lit(1.0))
+    )
+    return scored.where(burst)

@@ -259,3 +259,28 @@ def business_profile(
         "first_ts",
         "last_ts",
     )
+
+
+def business_sentiment_trend(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame, min_years: int = 3) -> DataFrame:
+    """Per business, the least-squares slope of yearly mean review sentiment.
+
+    Built on the per-(business, year) totals, so each business contributes at
+    most one row per calendar year to the slope.  Businesses with fewer than
+    ``min_years`` dated years get no slope.
+    """
+    yearly = yearly_business_sentiment(reviews, lexicon, stopwords).where(F.col("year").isNotNull())
+    mean = (F.col("sentiment") / F.col("n_reviews")).alias("mean")
+    per = yearly.select("business_id", F.col("year").cast("double").alias("year"), mean)
+    agg = per.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.regr_slope("mean", "year").alias("slope"),
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"),
+    )
+    return agg.select(
+        "business_id",
+        "n_years",
+        "first_year",
+        "last_year",
+        F.when(F.col("n_years") >= min_years, F.col("slope")).cast("double").alias("slope"),
+    )

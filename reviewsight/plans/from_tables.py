@@ -487,3 +487,11 @@ def star_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     r, lx, sw = _rls(spark, data_dir)
     return predict(r, tb.businesses(spark, data_dir), lx, sw)
+
+
+def business_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.business_sentiment_trend(*_rls(spark, data_dir))
+
+
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_bursts(tb.reviews(spark, data_dir))
