@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text
 from reviewsight.functions.time import review_timestamp
-from reviewsight.settings import small_side
+from reviewsight.settings import durable, small_side
 
 RAW_COLUMNS = ["review_id", "user_id", "business_id", "review_text", "review_date"]
 
@@ -26,11 +26,12 @@ def split_by_repetition(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     """``(single, repeated, counts)``: rows of ids seen once, rows of repeated ids,
     and the per-id row counts of the repeated ids.
 
-    The repeated-id set is broadcast when it is checked small, so splitting the
-    review table costs no shuffle of review rows.
+    The repeated-id set is computed once (materialised in the checkpoint
+    folder) and broadcast when it is checked small, so splitting the review
+    table costs one shuffle of ids and no shuffle of review rows.
     """
     counts = id_counts(reviews)
-    repeated_ids = counts.where(F.col("_n_rows") > 1)
+    repeated_ids = durable(counts.where(F.col("_n_rows") > 1))
     ids = small_side(repeated_ids.select("review_id"))
     single = reviews.join(ids, "review_id", "left_anti")
     repeated = reviews.join(ids, "review_id", "left_semi")
