@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewsight.functions.text import base64_text, utf16_length
 from reviewsight.functions.time import review_timestamp
 from reviewsight.operators.ranking import top_k
+from reviewsight.settings import spread
 
 
 def table_counts(reviews: DataFrame, businesses: DataFrame, friendships: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def distinct_reviewers(reviews: DataFrame) -> DataFrame:
 
 def _lengths(reviews: DataFrame, keys: list[str]) -> DataFrame:
     text = base64_text("review_text")
-    return reviews.select(*keys, text.alias("text")).select(
+    return spread(reviews.select(*keys, "review_text")).select(*keys, text.alias("text")).select(
         *keys,
         F.length("text").alias("n_chars"),
         utf16_length("text").alias("n_utf16"),

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.functions.time import review_timestamp
 from reviewsight.operators.ranking import ranked, top_k
-from reviewsight.operators.tokens import scoring_lexicon, token_rows
-from reviewsight.settings import small_side
+from reviewsight.operators.tokens import scoring_side, stopword_side, token_rows
 
 
 def scored_token_rows(
@@ -29,7 +28,7 @@ def scored_token_rows(
     review rows without a per-review shuffle.
     """
     rows = token_rows(reviews, keys, outer=True)
-    return rows.join(small_side(scoring_lexicon(lexicon, stopwords)), "word", "left")
+    return rows.join(scoring_side(lexicon, stopwords), "word", "left")
 
 
 def _review_marker() -> Column:
@@ -80,7 +79,7 @@ def business_sentiment_matched(
 ) -> DataFrame:
     """Total sentiment of businesses with at least one scoring word; others absent."""
     rows = token_rows(reviews, ["business_id"])
-    matched = rows.join(small_side(scoring_lexicon(lexicon, stopwords)), "word", "inner")
+    matched = rows.join(scoring_side(lexicon, stopwords), "word", "inner")
     return matched.groupBy("business_id").agg(F.sum("score").cast("bigint").alias("sentiment"))
 
 
@@ -211,12 +210,10 @@ def sentiment_vs_stars(
 
 def lexicon_coverage(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per reviewed business: non-stop token occurrences, how many the lexicon scores, and the share."""
-    from reviewsight.operators.tokens import stopword_set
-
     rows = token_rows(reviews, ["business_id"], outer=True)
-    stop = small_side(stopword_set(stopwords)).withColumn("_stop", F.lit(True))
+    stop = stopword_side(stopwords).withColumn("_stop", F.lit(True))
     flagged = rows.join(stop, "word", "left").join(
-        small_side(scoring_lexicon(lexicon, stopwords)), "word", "left"
+        scoring_side(lexicon, stopwords), "word", "left"
     )
     counted = F.col("word").isNotNull() & F.col("_stop").isNull()
     agg = flagged.groupBy("business_id").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text, review_tokens
-from reviewsight.settings import small_side
+from reviewsight.settings import small_side, spread
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
@@ -25,6 +25,16 @@ def lexicon_pairs(lexicon: DataFrame) -> DataFrame:
     return lexicon.select("word", "score").where(F.col("word").isNotNull()).distinct()
 
 
+def scoring_side(lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The scoring lexicon, broadcast when the raw lexicon is checked small."""
+    return small_side(scoring_lexicon(lexicon, stopwords), bound_by=lexicon)
+
+
+def stopword_side(stopwords: DataFrame) -> DataFrame:
+    """The stop-word set, broadcast when the raw list is checked small."""
+    return small_side(stopword_set(stopwords), bound_by=stopwords)
+
+
 def scoring_lexicon(lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Lexicon entries a token can score with: the lexicon minus stop words.
 
@@ -50,7 +60,9 @@ def token_rows(reviews: DataFrame, keys: list[str] | None = None, outer: bool =
     """
     keys = keys or ["review_id", "business_id"]
     explode = F.posexplode_outer if outer else F.posexplode
-    with_tokens = reviews.select(*keys, review_tokens(base64_text("review_text")).alias("tokens"))
+    with_tokens = spread(reviews.select(*keys, "review_text")).select(
+        *keys, review_tokens(base64_text("review_text")).alias("tokens")
+    )
     return with_tokens.select(*keys, explode("tokens").alias("pos", "word"))
 
 
@@ -61,7 +73,7 @@ def explode_tokens(reviews: DataFrame) -> DataFrame:
 
 def drop_stopword_rows(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop token rows whose word is a stop word (exact match), by anti-join."""
-    kept = tokens.join(small_side(stopword_set(stopwords)), "word", "left_anti")
+    kept = tokens.join(stopword_side(stopwords), "word", "left_anti")
     return kept.select(*tokens.columns)
 
 
@@ -73,7 +85,7 @@ def remove_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     partial aggregate before the exchange already holds the whole list and the
     shuffle moves one row per review.
     """
-    keyed = reviews.select(
+    keyed = spread(reviews.select("review_id", "business_id", "review_text")).select(
         F.monotonically_increasing_id().alias("_row"),
         "review_id",
         "business_id",
@@ -86,7 +98,7 @@ def remove_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
         F.col("tokens").isNull().alias("_null_text"),
         F.posexplode_outer("tokens").alias("pos", "word"),
     )
-    stop = small_side(stopword_set(stopwords)).withColumn("_stop", F.lit(True))
+    stop = stopword_side(stopwords).withColumn("_stop", F.lit(True))
     flagged = rows.join(stop, "word", "left")
     keep = F.col("word").isNotNull() & F.col("_stop").isNull()
     gathered = flagged.groupBy("_row", "review_id", "business_id", "_null_text").agg(
@@ -103,14 +115,14 @@ def remove_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 def match_lexicon(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Token rows whose word is a non-stop lexicon word, with its score."""
     tokens = token_rows(reviews)
-    scored = tokens.join(small_side(scoring_lexicon(lexicon, stopwords)), "word", "inner")
+    scored = tokens.join(scoring_side(lexicon, stopwords), "word", "inner")
     return scored.select("review_id", "business_id", "pos", "word", "score")
 
 
 def score_words(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Every non-stop token row with its lexicon score, 0 for unknown words."""
     tokens = drop_stopword_rows(token_rows(reviews), stopwords)
-    scored = tokens.join(small_side(lexicon_pairs(lexicon)), "word", "left")
+    scored = tokens.join(small_side(lexicon_pairs(lexicon), bound_by=lexicon), "word", "left")
     return scored.select(
         "review_id", "business_id", "pos", "word", F.coalesce("score", F.lit(0)).alias("score")
     )
@@ -131,8 +143,8 @@ def token_frequencies(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
             lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("rev")),
         ),
     )
-    rows = reviews.select(F.inline(markers))
-    kept = rows.join(small_side(stopword_set(stopwords)), "word", "left_anti")
+    rows = spread(reviews.select("review_text")).select(F.inline(markers))
+    kept = rows.join(stopword_side(stopwords), "word", "left_anti")
     return kept.groupBy("word").agg(
         F.sum("occ").cast("bigint").alias("n_occurrences"),
         F.sum("rev").cast("bigint").alias("n_reviews"),

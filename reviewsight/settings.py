@@ -52,13 +52,36 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for a broadcast join only when its size is checked small.
 
-    Beyond the bound the DataFrame is returned unmarked and the planner joins
-    by shuffle, with adaptive execution splitting skewed partitions.
+    ``bound_by`` is an input with at least as many rows as ``df`` (for
+    instance the raw word list ``df`` is derived from); counting it is cheaper
+    than computing ``df`` twice.  Beyond the bound the DataFrame is returned
+    unmarked and the planner joins by shuffle, with adaptive execution
+    splitting skewed partitions.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    checked = df if bound_by is None else bound_by
+    return F.broadcast(df) if fits_broadcast(checked, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A scan yields one task per file split; a few large, unsplittable files
+    would leave most cores idle while texts are decoded and tokenised.  When
+    the input has fewer partitions than the default parallelism, rows are
+    dealt round-robin to that many partitions; otherwise ``df`` is returned
+    unchanged, so large inputs pay nothing.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def durable(df: DataFrame) -> DataFrame:

@@ -93,13 +93,19 @@ def write_tsv_report(
 
 
 def write_csv_extract(df: DataFrame, path: str, limit: int | None = None, overwrite: bool = False) -> None:
-    """Write ``df`` (or its first ``limit`` rows) as one headerless CSV file."""
+    """Write ``df`` (or its first ``limit`` rows) as one headerless CSV file.
+
+    Fields holding a comma, quote or line break are quoted, with quotes
+    doubled inside them, so standard CSV readers get the values back.
+    """
     out = df.limit(limit) if limit is not None else df
     mode = "overwrite" if overwrite else "errorifexists"
     (
         out.coalesce(1)
         .write.mode(mode)
         .option("header", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

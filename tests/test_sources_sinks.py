@@ -99,3 +99,28 @@ def test_publish_view_replaces(spark):
     back = sinks.publish_view(second, "some_view")
     assert [r.x for r in back.collect()] == [2, 2]
     assert [r.x for r in spark.sql("SELECT x FROM some_view").collect()] == [2, 2]
+
+
+def test_csv_extract_round_trip(spark, sf001, tmp_out):
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    businesses = spark.read.parquet(f"{sf001}/businesses.parquet")
+    joined = R.reviews_with_business(reviews, businesses)
+    path = os.path.join(tmp_out, "join_sample")
+    sinks.write_csv_extract(joined, path, limit=100)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+    back = (
+        spark.read.schema(joined.schema)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    rows = back.collect()
+    assert len(rows) == 100
+    # Empty strings come back as NULL; compare with that normalisation.
+    from pyspark.sql import functions as F
+
+    norm = [F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in joined.dtypes]
+    whole = {tuple(r) for r in joined.select(*norm).collect()}
+    assert all(tuple(r) in whole for r in rows)
