@@ -37,10 +37,15 @@ def epoch_timestamp(seconds: str | Column) -> Column:
     return F.when(in_range, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + offset)
 
 
-def review_timestamp(raw: str | Column, strict: bool = False) -> Column:
-    """Parse a review_date string into a UTC ``timestamp_ntz``."""
+def review_timestamp(raw: str | Column, strict: bool = False, tz: str = "UTC") -> Column:
+    """Parse a review_date string into a ``timestamp_ntz`` wall time in ``tz`` (UTC by default).
+
+    The result never depends on the session time zone.
+    """
     seconds = epoch_prefix(raw)
     ts = epoch_timestamp(seconds)
+    if tz != "UTC":
+        ts = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
     if strict:
         ts = F.when(_col(raw).isNull() | ts.isNotNull(), ts).otherwise(
             F.raise_error(F.concat(F.lit("unparseable review date: "), _col(raw)))

@@ -34,10 +34,10 @@ def with_text(reviews: DataFrame, strict: bool = False) -> DataFrame:
     return reviews.withColumn("text", base64_text("review_text", strict))
 
 
-def parse_review_times(reviews: DataFrame, strict: bool = False) -> DataFrame:
-    """``review_id``, ``review_date`` and the parsed UTC ``ts`` of every row."""
+def parse_review_times(reviews: DataFrame, tz: str = "UTC", strict: bool = False) -> DataFrame:
+    """``review_id``, ``review_date`` and the parsed ``ts`` (wall time in ``tz``) of every row."""
     return reviews.select(
-        "review_id", "review_date", review_timestamp("review_date", strict).alias("ts")
+        "review_id", "review_date", review_timestamp("review_date", strict, tz).alias("ts")
     )
 
 
@@ -46,12 +46,12 @@ def with_ts(reviews: DataFrame, strict: bool = False) -> DataFrame:
     return reviews.withColumn("ts", review_timestamp("review_date", strict))
 
 
-def parse_businesses(businesses: DataFrame) -> DataFrame:
+def parse_businesses(businesses: DataFrame, strict: bool = False) -> DataFrame:
     """Typed and checked business rows.
 
     Text columns stay verbatim; an empty postal code becomes NULL.  ``valid``
     is false when a coordinate or the rating is missing or a coordinate is
-    out of range.
+    out of range; with ``strict`` such a row fails the job instead.
     """
     valid = (
         F.col("latitude").isNotNull()
@@ -60,6 +60,11 @@ def parse_businesses(businesses: DataFrame) -> DataFrame:
         & F.col("latitude").between(-90.0, 90.0)
         & F.col("longitude").between(-180.0, 180.0)
     )
+    checked = F.coalesce(valid, F.lit(False))
+    if strict:
+        checked = F.when(checked, checked).otherwise(
+            F.raise_error(F.concat(F.lit("invalid business row: "), F.col("business_id")))
+        )
     return businesses.select(
         "business_id",
         "name",
@@ -72,7 +77,7 @@ def parse_businesses(businesses: DataFrame) -> DataFrame:
         F.col("stars").cast("double").alias("stars"),
         F.col("review_count").cast("bigint").alias("review_count"),
         "categories",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        checked.alias("valid"),
     )
 
 

@@ -64,9 +64,9 @@ def reviews_per_user(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
-def reviews_per_year(reviews: DataFrame) -> DataFrame:
-    """Review rows per UTC calendar year, ascending; NULL dates left out."""
-    year = F.year(review_timestamp("review_date")).cast("int")
+def reviews_per_year(reviews: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Review rows per calendar year in ``tz``, ascending; NULL dates left out."""
+    year = F.year(review_timestamp("review_date", tz=tz)).cast("int")
     counted = (
         reviews.select(year.alias("year"))
         .where(F.col("year").isNotNull())
@@ -76,9 +76,9 @@ def reviews_per_year(reviews: DataFrame) -> DataFrame:
     return counted.orderBy("year")
 
 
-def review_time_range(reviews: DataFrame) -> DataFrame:
-    """Least and greatest parsed review time."""
-    ts = review_timestamp("review_date")
+def review_time_range(reviews: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Least and greatest parsed review time, as wall time in ``tz``."""
+    ts = review_timestamp("review_date", tz=tz)
     return reviews.select(ts.alias("ts")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -27,16 +27,21 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     return ranking.select(line.alias("value"))
 
 
-def write_ranking(ranking: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write an ordered ranking as one text file of ``(business_id,sentiment)`` lines.
+def write_ranking(ranking: DataFrame, path: str, overwrite: bool = False, single_file: bool = True) -> None:
+    """Write an ordered ranking as text lines ``(business_id,sentiment)``, best first.
 
     ``ranking`` must already be in rank order across its partitions (as
-    ``sentiment_ranking`` returns it); ``coalesce(1)`` then concatenates the
-    partitions in order without another sort.  An existing path is refused
-    unless ``overwrite`` is set.
+    ``sentiment_ranking`` returns it).  With ``single_file`` ``coalesce(1)``
+    concatenates the partitions in order without another sort; otherwise each
+    partition writes its own part file and the part files, read in name
+    order, hold the ranking in order.  An existing path is refused unless
+    ``overwrite`` is set.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    ranking_lines(ranking).coalesce(1).write.mode(mode).text(path)
+    lines = ranking_lines(ranking)
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.write.mode(mode).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

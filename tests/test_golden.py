@@ -141,3 +141,23 @@ def test_odd_values(spark):
     assert ts["q5"] == dt.datetime(2012, 1, 1) and ts["q7"] == dt.datetime(1969, 12, 31, 23, 59, 59)
     with pytest.raises(Exception):
         decode_reviews(df.where(F.col("review_id") == "q4"), strict=True).collect()
+
+
+def test_time_zone_and_strict_businesses(tables, spark):
+    reviews = tables[0]
+    ts = {r.review_id: r.ts for r in parse_review_times(reviews, tz="America/New_York").collect()}
+    assert ts["r1"] == dt.datetime(2009, 12, 31, 19, 0)
+    years = [tuple(r) for r in R.reviews_per_year(reviews, tz="America/New_York").collect()]
+    assert years == [(2009, 1), (2010, 2), (2012, 4)]
+    from reviewsight.operators.prepare import parse_businesses
+
+    # Made-up listing rows: one valid, one with an impossible latitude.
+    listing = spark.createDataFrame(
+        [("b1", "A", None, "X", "S", "", 10.0, 20.0, 3.0, 1, None), ("b2", "B", None, "X", "S", "1", 95.0, 20.0, 3.0, 1, None)],
+        "business_id string, name string, address string, city string, state string, postal_code string, "
+        "latitude double, longitude double, stars double, review_count bigint, categories string",
+    )
+    rows = {r.business_id: (r.postal_code, r.valid) for r in parse_businesses(listing).collect()}
+    assert rows == {"b1": (None, True), "b2": ("1", False)}
+    with pytest.raises(Exception):
+        parse_businesses(listing, strict=True).collect()
