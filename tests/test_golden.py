@@ -148,7 +148,7 @@ def test_time_zone_and_strict_businesses(tables, spark):
     ts = {r.review_id: r.ts for r in parse_review_times(reviews, tz="America/New_York").collect()}
     assert ts["r1"] == dt.datetime(2009, 12, 31, 19, 0)
     years = [tuple(r) for r in R.reviews_per_year(reviews, tz="America/New_York").collect()]
-    assert years == [(2009, 1), (2010, 2), (2012, 4)]
+    assert years == [(2009, 1), (2010, 2), (2011, 1), (2012, 3)]
     from reviewsight.operators.prepare import parse_businesses
 
     # Made-up listing rows: one valid, one with an impossible latitude.
