@@ -15,9 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from reviewsight.settings import durable, small_side
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Keep a table that every round joins, with its hash partitioning.
+
+    Cached tables keep their partitioning, so joins on the partitioning key
+    move only the other side; a lost block is recomputed from the short
+    lineage (scan, de-duplication, one exchange).
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def simple_edges(friendships: DataFrame) -> DataFrame:
     """The undirected simple graph: one ``(a, b)`` row per linked pair, ``a < b``."""
     pairs = friendships.where(F.col("src") != F.col("dst")).select(
@@ -161,16 +173,16 @@ def reviewer_pagerank(
     """
     spark = friendships.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = durable(graph_nodes(friendships).repartition(parts, "node"))
+    nodes = reused(graph_nodes(friendships).repartition(parts, "node"))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
     edges = friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = durable(
+    weighted = reused(
         edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).repartition(parts, "src")
     )
-    has_out = durable(out_deg.select(F.col("src").alias("node")).repartition(parts, "node"))
+    has_out = reused(out_deg.select(F.col("src").alias("node")).repartition(parts, "node"))
     ranks = durable(nodes.select("node", F.lit(1.0 / n).alias("pr")))
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
@@ -194,6 +206,8 @@ def reviewer_pagerank(
         ranks = new
         if change is not None and change < tolerance:
             break
+    for table in (nodes, weighted, has_out):
+        table.unpersist()
     return ranks.select("node", F.col("pr").alias("pagerank"))
 
 
@@ -206,7 +220,7 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
     neighbour values per node; a node has at most as many distinct values as
     there are distinct degrees, about the square root of twice the edges.
     """
-    pairs = durable(neighbour_pairs(simple_edges(friendships)).repartition("u"))
+    pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("u"))
     core = durable(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")))
     for _ in range(max_rounds):
         nb = pairs.join(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v").join(core, "u")
@@ -220,6 +234,7 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
         core = new
         if done:
             break
+    pairs.unpersist()
     nodes = graph_nodes(friendships)
     return nodes.join(core.withColumnRenamed("u", "node"), "node", "left").select(
         "node", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")
@@ -232,7 +247,7 @@ def hops_from(friendships: DataFrame, source: DataFrame, max_rounds: int = 10000
     Each round joins the frontier to the edges (partitioned by source once)
     and keeps the ends not reached before.
     """
-    edges = durable(friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition("src"))
+    edges = reused(friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition("src"))
     # ``source`` holds a single row.
     reached = durable(F.broadcast(source.select("node")).select("node", F.lit(0).alias("hops")))
     frontier = reached
@@ -249,6 +264,7 @@ def hops_from(friendships: DataFrame, source: DataFrame, max_rounds: int = 10000
             break
         reached = durable(reached.unionByName(nxt))
         frontier = nxt
+    edges.unpersist()
     return reached
 
 
@@ -261,7 +277,7 @@ def friend_communities(friendships: DataFrame, max_rounds: int = 20) -> DataFram
     neighbours reach the shuffle as one partial row per label and task.
     Stops when no label changes or after ``max_rounds``.
     """
-    pairs = durable(neighbour_pairs(simple_edges(friendships)).repartition("v"))
+    pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
     labels = durable(graph_nodes(friendships).select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         votes = pairs.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u", "label").agg(
@@ -277,4 +293,5 @@ def friend_communities(friendships: DataFrame, max_rounds: int = 20) -> DataFram
         labels = new
         if done:
             break
+    pairs.unpersist()
     return labels.select("node", F.col("label").alias("community"))
