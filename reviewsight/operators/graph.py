@@ -81,7 +81,7 @@ def median_degree(friendships: DataFrame) -> DataFrame:
 
 
 def median_degree_compat(friendships: DataFrame) -> DataFrame:
-    """Median degrees as the original loop computes them.
+    """Median degrees by the compatibility rule, which tests the edge count's parity.
 
     Sorting the n degrees as d[1..n] with m = n div 2 and E edges: d[1] when
     m = 0, (d[m] + d[m+1]) / 2 when E is even, else d[m].  ``d[r]`` is the

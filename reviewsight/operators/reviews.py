@@ -115,7 +115,7 @@ def activity_length_correlation(reviews: DataFrame, compat: bool = False) -> Dat
 
     Default: population Pearson of ``x`` = rows and ``y`` = mean code points of
     the user's non-NULL texts; NULL with fewer than two users or a zero
-    variance.  ``compat`` reproduces the original program's figure, centred on
+    variance.  ``compat`` gives the compatibility figure, centred on
     integer-divided global means and measured in bytes and UTF-16 units; all
     its sums are exact decimals gathered in one pass over the users.
     """

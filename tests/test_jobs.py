@@ -1,4 +1,4 @@
-"""Whole jobs run from delimited files, as the original programs read them."""
+"""Whole jobs run from delimited files."""
 
 from __future__ import annotations
 

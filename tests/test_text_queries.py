@@ -206,7 +206,7 @@ def test_length_statistics(spark, data_dir):
             pairs.append((len(ts), mean))
     assert close(q.activity_length_correlation(spark, data_dir).first().pcc, bf.pearson(pairs), 1e-7)
 
-    # The original program's figure: centred on integer-divided global means.
+    # The compatibility figure: centred on integer-divided global means.
     users = defaultdict(list)
     for r, t in zip(revs, texts):
         if t is not None:
