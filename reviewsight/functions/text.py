@@ -63,4 +63,4 @@ def review_tokens(text: str | Column) -> Column:
     the only separator and is never deleted.  NULL text gives NULL.
     """
     kept = F.lower(F.regexp_replace(_col(text), NON_TOKEN_CHARS, ""))
-    return F.filter(F.split(kept, " "), lambda w: w != "")
+    return F.array_remove(F.split(kept, " "), "")

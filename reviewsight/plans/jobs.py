@@ -249,8 +249,8 @@ def review_business_join_job(
     """Join reviews to businesses, publish the join as a view, rank the top 20 reviewers.
 
     With ``fmt="delimited"`` the three files are read by their header names,
-    every column as text.  Edges are loaded (their header is checked) and
-    left unused.  With ``extract_dir`` 100 joined rows and the top 20
+    every column as text.  Edges are loaded and left
+    unused.  With ``extract_dir`` 100 joined rows and the top 20
     are written as CSV extracts.
     """
     if fmt == "delimited":
