@@ -170,8 +170,9 @@ def streaming_windowed_counts(
     """Hourly review counts per business, closed once the watermark passes.
 
     The watermark trails the latest review time seen by ``lateness``; a window
-    is emitted once, when it closes, and rows arriving after their window
-    closed are dropped.  State holds only the open windows.
+    is emitted once, when the watermark passes its end, and a row older than
+    the watermark in force when its micro-batch starts is dropped.  State
+    holds only the open windows.
     """
     stream = review_stream(spark, source_dir, files_per_batch)
     # Event time as an instant: window bounds are then aligned to UTC hours.
