@@ -248,8 +248,7 @@ def hops_from(friendships: DataFrame, source: DataFrame, max_rounds: int = 10000
     and keeps the ends not reached before.
     """
     edges = reused(friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition("src"))
-    # ``source`` holds a single row.
-    reached = durable(F.broadcast(source.select("node")).select("node", F.lit(0).alias("hops")))
+    reached = durable(source.select("node").distinct().select("node", F.lit(0).alias("hops")))
     frontier = reached
     for step in range(1, max_rounds + 1):
         nxt = (

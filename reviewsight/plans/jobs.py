@@ -231,8 +231,11 @@ def statistics_report_job(
     if tsv_dir is not None:
         files = sinks.write_tsv_report(per_year, centroids, cities, tsv_dir)
     if verbose:
-        for row in report.collect():
-            print(f"{row['section']}\t{row['item']}\t{row['value']}")
+        # Per-city and per-postal-code sections grow with the listing: print their head only.
+        for part in parts:
+            section = part.select("section").first()
+            if section is not None:
+                show(section["section"], part.select("item", "value"), 50)
     return JobResult(report, {}, files)
 
 
