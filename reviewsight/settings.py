@@ -100,3 +100,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def cluster_settings(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Session settings suited to running the library on ``total_cores`` over ``input_bytes``.
+
+    The library never changes session settings itself; pass these to the
+    session builder.  Shuffle partitions start at three per core or one per
+    256 MiB of input, whichever is larger, and adaptive execution coalesces
+    small ones and splits skewed ones.  Streams keep their state in RocksDB
+    so de-duplication state can exceed executor memory.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(3 * total_cores, -(-input_bytes // target))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

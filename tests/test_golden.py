@@ -161,3 +161,11 @@ def test_time_zone_and_strict_businesses(tables, spark):
     assert rows == {"b1": (None, True), "b2": ("1", False)}
     with pytest.raises(Exception):
         parse_businesses(listing, strict=True).collect()
+
+
+def test_equal_activity_has_no_correlation(spark):
+    # Made-up reviews: every user writes two reviews, so the activity variance is 0.
+    rows = [(f"r{i}", f"u{i % 3}", "b", b64("x" * (i + 1)), "1") for i in range(6)]
+    df = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, review_text string, review_date string")
+    assert R.activity_length_correlation(df).first().pcc is None
+    assert R.activity_length_correlation(df, compat=True).first().pcc is None
