@@ -59,11 +59,13 @@ def token_rows(reviews: DataFrame, keys: list[str] | None = None, outer: bool =
     whose ``pos`` and ``word`` are NULL, so review-level counts stay whole.
     """
     keys = keys or ["review_id", "business_id"]
-    explode = F.posexplode_outer if outer else F.posexplode
     with_tokens = spread(reviews.select(*keys, "review_text")).select(
         *keys, review_tokens(base64_text("review_text")).alias("tokens")
     )
-    return with_tokens.select(*keys, explode("tokens").alias("pos", "word"))
+    # The outer form keeps the optimizer from inferring a size() filter on the
+    # token list, which it would evaluate a second time below the spread.
+    rows = with_tokens.select(*keys, F.posexplode_outer("tokens").alias("pos", "word"))
+    return rows if outer else rows.where(F.col("word").isNotNull())
 
 
 def explode_tokens(reviews: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def token_frequencies(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
             lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("rev")),
         ),
     )
-    rows = spread(reviews.select("review_text")).select(F.inline(markers))
+    rows = spread(reviews.select("review_text")).select(F.inline_outer(markers)).where(F.col("word").isNotNull())
     kept = rows.join(stopword_side(stopwords), "word", "left_anti")
     return kept.groupBy("word").agg(
         F.sum("occ").cast("bigint").alias("n_occurrences"),

@@ -18,6 +18,7 @@ from reviewsight.operators import graph as G
 from reviewsight.operators import reviews as R
 from reviewsight.operators import sentiment as S
 from reviewsight.operators.tokens import stopword_set
+from reviewsight.settings import spread
 from reviewsight.sources import sinks
 from reviewsight.sources.delimited import load_lexicon, scan_named, scan_positional
 from reviewsight.sources.tables import FRIENDSHIPS_SCHEMA, REVIEWS_SCHEMA, SCHEMAS
@@ -63,7 +64,7 @@ def review_figures(reviews: DataFrame) -> DataFrame:
     from reviewsight.functions.text import base64_text
     from reviewsight.functions.time import review_timestamp
 
-    typed = reviews.select(
+    typed = spread(reviews.select("user_id", "review_text", "review_date")).select(
         "user_id",
         F.length(base64_text("review_text")).alias("n_chars"),
         review_timestamp("review_date").alias("ts"),
