@@ -133,19 +133,24 @@ def score_words(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame) ->
 def token_frequencies(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Occurrences and number of review rows of every non-stop token.
 
-    Each review emits one marker per occurrence and one per distinct word
-    (``array_distinct``), so ``n_reviews`` needs no per-review shuffle; the
-    partial aggregate folds both before the exchange on ``word``.
+    Each review emits one row per occurrence and one per distinct word
+    (``array_distinct``), told apart by their position, so ``n_reviews``
+    needs no per-review shuffle; the partial aggregate folds both before the
+    exchange on ``word``.
     """
-    tokens = review_tokens(base64_text("review_text"))
-    markers = F.concat(
-        F.transform(tokens, lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("rev"))),
-        F.transform(
-            F.array_distinct(tokens),
-            lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("rev")),
-        ),
+    tokenized = spread(reviews.select("review_text")).select(
+        review_tokens(base64_text("review_text")).alias("t")
+    )
+    listed = tokenized.select(
+        F.concat("t", F.array_distinct("t")).alias("both"), F.size("t").alias("n")
+    )
+    # Positions below n are occurrences; the rest are the review's distinct words.
+    exploded = listed.select("n", F.posexplode_outer("both").alias("pos", "word")).where(F.col("word").isNotNull())
+    rows = exploded.select(
+        "word",
+        (F.col("pos") < F.col("n")).cast("int").alias("occ"),
+        (F.col("pos") >= F.col("n")).cast("int").alias("rev"),
     )
-    rows = spread(reviews.select("review_text")).select(F.inline_outer(markers)).where(F.col("word").isNotNull())
     kept = rows.join(stopword_side(stopwords), "word", "left_anti")
     return kept.groupBy("word").agg(
         F.sum("occ").cast("bigint").alias("n_occurrences"),
