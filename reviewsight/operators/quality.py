@@ -67,9 +67,16 @@ def distinct_rows(reviews: DataFrame) -> DataFrame:
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """Distinct good rows, typed: the table the ingest job writes."""
+    """Distinct good rows, typed: the table the ingest job writes.
+
+    The typed row passes through a one-element ``inline_outer`` before the
+    check, so the optimizer cannot push the check below the decoding and
+    decode every text twice.
+    """
     typed = typed_reviews(distinct_rows(reviews))
-    return typed.where(F.col("text").isNotNull() & F.col("ts").isNotNull())
+    cols = typed.columns
+    passed = typed.select(F.inline_outer(F.array(F.struct(*cols))))
+    return passed.where(F.col("text").isNotNull() & F.col("ts").isNotNull())
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
