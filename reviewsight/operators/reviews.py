@@ -129,12 +129,12 @@ def activity_length_correlation(reviews: DataFrame, compat: bool = False) -> Dat
         pcc = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
         return users.agg(F.when(n >= 2, pcc).cast("double").alias("pcc"))
 
-    with_text = lengths.where(F.col("n_chars").isNotNull())
-    users = with_text.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("x"),
+    # Rows without text are left out: count and sums skip their NULL lengths.
+    users = lengths.groupBy("user_id").agg(
+        F.count("n_chars").alias("x"),
         F.sum(F.col("n_bytes").cast("bigint")).alias("bytes"),
         F.sum(F.col("n_utf16").cast("bigint")).alias("units"),
-    )
+    ).where(F.col("x") > 0)
     dec = "decimal(38,0)"
     per_user = users.select(
         F.col("x").cast(dec).alias("x"),
