@@ -34,3 +34,9 @@ def test_scan_prunes_columns(spark, sf001):
     df = q.reviews_per_user(spark, sf001)
     plan = plan_of(df)
     assert "ReadSchema: struct<user_id:string>" in plan
+
+
+def test_texts_decoded_once(spark, sf001):
+    for runner in (q.business_sentiment_matched, q.token_frequencies, q.explode_tokens, q.business_sentiment):
+        plan = plan_of(runner(spark, sf001))
+        assert plan.count("unbase64(") == 1, runner.__name__
