@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Largest number of rows a side may have to be shipped to every executor.
 # Word lists (a few thousand rows) and per-partition bookkeeping tables fit
 # far below it; anything larger is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
