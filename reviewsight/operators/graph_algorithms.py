@@ -156,6 +156,15 @@ def friend_components(friendships: DataFrame, max_rounds: int = 200) -> DataFram
     )
 
 
+def hold(df: DataFrame, step: int, every: int = 1) -> DataFrame:
+    """Keep one round's state: cached, and written to the checkpoint folder every ``every`` rounds.
+
+    Between checkpoints a lost block is recomputed from at most ``every``
+    rounds of lineage; the checkpoint cuts it.
+    """
+    return durable(df) if step % every == 0 else df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def reviewer_pagerank(
     friendships: DataFrame,
     damping: float = 0.85,
@@ -167,9 +176,10 @@ def reviewer_pagerank(
 
     Power iteration until the largest relative change of a rank in one round
     is below ``tolerance``.  The weighted edge table is partitioned by source
-    once; each round joins the current ranks to it without moving the edges,
-    sums contributions per destination and adds the teleport and dangling
-    shares.
+    once and cached; each round joins the current ranks to it without moving
+    the edges, sums contributions per destination and adds the teleport and
+    dangling shares.  One small aggregate per round yields both the largest
+    change and the next round's dangling mass.
     """
     spark = friendships.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -182,31 +192,34 @@ def reviewer_pagerank(
     weighted = reused(
         edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).repartition(parts, "src")
     )
-    has_out = reused(out_deg.select(F.col("src").alias("node")).repartition(parts, "node"))
-    ranks = durable(nodes.select("node", F.lit(1.0 / n).alias("pr")))
+    flagged = nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("_o")), "node", "left")
+    ranks = durable(
+        flagged.select("node", F.col("_o").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("pr"))
+    )
+    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("pr")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        dangling = ranks.join(has_out, "node", "left_anti").agg(F.sum("pr")).first()[0] or 0.0
+    for step in range(1, max_rounds + 1):
         contrib = (
-            ranks.withColumnRenamed("node", "src")
+            ranks.select(F.col("node").alias("src"), "pr")
             .join(weighted, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("pr") * F.col("w")).alias("inflow"))
         )
-        new = nodes.join(contrib, "node", "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("pr"),
-        )
-        new = durable(new)
-        change = (
-            new.alias("n").join(ranks.alias("o"), "node")
-            .agg(F.max(F.abs(F.col("n.pr") - F.col("o.pr")) / F.col("n.pr")))
-            .first()[0]
+        share = F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
+        new = ranks.join(contrib, "node", "left").select(
+            "node", "has_out", share.alias("pr"), F.col("pr").alias("_old")
         )
-        ranks = new
-        if change is not None and change < tolerance:
+        new = hold(new, step)
+        stats = new.agg(
+            F.max(F.abs(F.col("pr") - F.col("_old")) / F.col("pr")).alias("change"),
+            F.sum(F.when(~F.col("has_out"), F.col("pr"))).alias("dangling"),
+        ).first()
+        ranks.unpersist()
+        ranks = new.drop("_old")
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
-    for table in (nodes, weighted, has_out):
+    for table in (nodes, weighted):
         table.unpersist()
     return ranks.select("node", F.col("pr").alias("pagerank"))
 
