@@ -281,3 +281,27 @@ def business_sentiment_trend(reviews: DataFrame, lexicon: DataFrame, stopwords:
         "last_year",
         F.when(F.col("n_years") >= min_years, F.col("slope")).cast("double").alias("slope"),
     )
+
+
+def category_label_sentiment(
+    reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, stopwords: DataFrame
+) -> DataFrame:
+    """Businesses, review rows and sentiment per single category label.
+
+    A categories string such as ``Pizza, Bars`` holds the labels ``Pizza`` and
+    ``Bars``; each label is trimmed, empty ones are dropped and a business
+    counts once per distinct label.  Businesses without reviews count with 0
+    reviews.  Per-business totals are joined to the (small) label rows, so
+    the reviews are never multiplied by their business's label count.
+    """
+    labels = businesses.select(
+        "business_id",
+        F.explode_outer(F.array_distinct(F.transform(F.split("categories", ","), lambda x: F.trim(x)))).alias("label"),
+    ).where(F.col("label").isNotNull() & (F.col("label") != ""))
+    totals = sentiment_totals(reviews, lexicon, stopwords, ["business_id"])
+    joined = labels.join(totals, "business_id", "left")
+    return joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        F.coalesce(F.sum("n_reviews"), F.lit(0)).cast("bigint").alias("n_reviews"),
+        F.coalesce(F.sum("sentiment"), F.lit(0)).cast("bigint").alias("sentiment"),
+    )

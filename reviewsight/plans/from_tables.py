@@ -495,3 +495,8 @@ def business_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_bursts(tb.reviews(spark, data_dir))
+
+
+def category_label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, lx, sw = _rls(spark, data_dir)
+    return S.category_label_sentiment(r, tb.businesses(spark, data_dir), lx, sw)

@@ -43,3 +43,20 @@ def test_review_bursts(spark):
     df = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, review_text string, review_date string")
     got = [(r.business_id, r.day, r.n_reviews) for r in R.review_bursts(df).collect()]
     assert got == [("calm", dt.date(2015, 4, 10), 10)]
+
+
+def test_category_label_sentiment(spark, data_dir):
+    per_b = defaultdict(lambda: [0, 0])
+    for r in bf.scored_reviews(data_dir):
+        per_b[r["business_id"]][0] += 1
+        per_b[r["business_id"]][1] += r["sentiment"]
+    want = defaultdict(lambda: [0, 0, 0])
+    for b in bf.rows(data_dir, "businesses"):
+        labels = {x.strip() for x in (b["categories"] or "").split(",")} - {""}
+        for label in labels:
+            acc = want[label]
+            acc[0] += 1
+            acc[1] += per_b[b["business_id"]][0] if b["business_id"] in per_b else 0
+            acc[2] += per_b[b["business_id"]][1] if b["business_id"] in per_b else 0
+    got = {r.label: [r.n_businesses, r.n_reviews, r.sentiment] for r in q.category_label_sentiment(spark, data_dir).collect()}
+    assert got == dict(want)
