@@ -233,18 +233,20 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
     neighbour values per node; a node has at most as many distinct values as
     there are distinct degrees, about the square root of twice the edges.
     """
-    pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("u"))
+    pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
     core = durable(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")))
     for _ in range(max_rounds):
-        nb = pairs.join(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v").join(core, "u")
-        capped = nb.select("u", F.least("c", "core").alias("c"))
-        hist = capped.groupBy("u", "c").agg(F.count(F.lit(1)).alias("k"))
+        # Capping by the node's own value commutes with the h-index, so the
+        # neighbour values are counted uncapped and the cap applied once.
+        nb = pairs.join(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v")
+        hist = nb.groupBy("u", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("u").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
         at_least = hist.select("u", "c", F.sum("k").over(w).alias("ge"))
-        new = durable(at_least.groupBy("u").agg(F.max(F.least("c", "ge")).alias("core")))
-        changed = new.join(core.withColumnRenamed("core", "old"), "u").where(F.col("core") != F.col("old"))
-        done = changed.limit(1).count() == 0
-        core = new
+        h = at_least.groupBy("u").agg(F.max(F.least("c", "ge")).alias("h"))
+        capped = F.least("core", "h")
+        new = durable(core.join(h, "u").select("u", capped.alias("core"), (capped != F.col("core")).alias("changed")))
+        done = new.where(F.col("changed")).limit(1).count() == 0
+        core = new.drop("changed")
         if done:
             break
     pairs.unpersist()

@@ -23,12 +23,19 @@ BROADCAST_MAX_ROWS = 1_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: working data must not land on a
-    machine-local folder that other executors cannot see.
+    On a cluster it must be set: working data must not land on a
+    machine-local folder that other executors cannot see.  Only a
+    ``local[...]`` session, whose single JVM is the whole cluster, falls back
+    to a new folder under the system temporary directory.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="reviewsight-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
