@@ -309,3 +309,30 @@ def friend_communities(friendships: DataFrame, max_rounds: int = 20) -> DataFram
             break
     pairs.unpersist()
     return labels.select("node", F.col("label").alias("community"))
+
+
+# DuckDB statements over the friendships view, stating the same results.
+MUTUAL_FRIENDSHIPS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst)
+SELECT a.src AS user_a, a.dst AS user_b
+FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+FRIENDSHIP_TRIANGLES_SQL = """
+WITH u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM friendships WHERE src <> dst),
+t AS (
+  SELECT x.a AS p, x.b AS q, y.b AS r
+  FROM u x JOIN u y ON x.a = y.a AND x.b < y.b
+  JOIN u z ON z.a = x.b AND z.b = y.b
+),
+nodes AS (SELECT a AS node FROM u UNION SELECT b FROM u),
+per AS (
+  SELECT node, count(*) AS n
+  FROM (SELECT p AS node FROM t UNION ALL SELECT q FROM t UNION ALL SELECT r FROM t)
+  GROUP BY node
+)
+SELECT nodes.node, coalesce(per.n, 0)::BIGINT AS n_triangles FROM nodes LEFT JOIN per USING (node)
+UNION ALL
+SELECT NULL, count(*)::BIGINT FROM t
+"""

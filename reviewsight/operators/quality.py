@@ -162,3 +162,17 @@ FROM (SELECT review_id, user_id, business_id, review_text, review_date, count(*)
       FROM reviews GROUP BY ALL)
 GROUP BY review_id HAVING sum(c) > 1
 """
+
+LATEST_REVIEW_VERSIONS_SQL = """
+SELECT review_id, user_id, business_id, review_text, review_date
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY make_timestamp(try_cast(split_part(review_date, '.', 1) AS BIGINT) * 1000000) DESC NULLS LAST,
+             review_date DESC NULLS LAST, review_text DESC NULLS LAST,
+             user_id DESC NULLS LAST, business_id DESC NULLS LAST
+  ) AS r
+  FROM reviews
+)
+WHERE r = 1
+"""

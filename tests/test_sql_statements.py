@@ -14,6 +14,7 @@ import pytest
 
 from reviewsight.operators import businesses as B
 from reviewsight.operators import graph as G
+from reviewsight.operators import graph_algorithms as GA
 from reviewsight.operators import prepare as P
 from reviewsight.operators import quality as Q
 from reviewsight.operators import reviews as R
@@ -54,6 +55,9 @@ CASES = {
     "load_stopwords": (q.load_stopwords_table, T.LOAD_STOPWORDS_SQL),
     "load_lexicon": (q.load_lexicon_table, T.LOAD_LEXICON_SQL),
     "publish_view": (q.publish_view, K.PUBLISH_VIEW_SQL),
+    "mutual_friendships": (q.mutual_friendships, GA.MUTUAL_FRIENDSHIPS_SQL),
+    "friendship_triangles": (q.friendship_triangles, GA.FRIENDSHIP_TRIANGLES_SQL),
+    "latest_review_versions": (q.latest_review_versions, Q.LATEST_REVIEW_VERSIONS_SQL),
 }
 
 TABLES = ["reviews", "businesses", "friendships", "lexicon", "stopwords"]
