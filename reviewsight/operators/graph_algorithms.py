@@ -165,28 +165,38 @@ def hold(df: DataFrame, step: int, every: int = 1) -> DataFrame:
     return durable(df) if step % every == 0 else df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Target size of a rank partition; a round's work per task stays small.
+NODES_PER_PARTITION = 200_000
+
+
 def reviewer_pagerank(
     friendships: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_rounds: int = 500,
     partitions: int | None = None,
 ) -> DataFrame:
     """PageRank over distinct non-loop edges, dangling mass spread evenly.
 
     Power iteration until the largest relative change of a rank in one round
-    is below ``tolerance``.  The weighted edge table is partitioned by source
+    is below ``tolerance``; the distance to the fixed point is then within
+    about ``tolerance * d / (1 - d)`` relative.  The weighted edge table is partitioned by source
     once and cached; each round joins the current ranks to it without moving
     the edges, sums contributions per destination and adds the teleport and
     dangling shares.  One small aggregate per round yields both the largest
     change and the next round's dangling mass.
     """
     spark = friendships.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = reused(graph_nodes(friendships).repartition(parts, "node"))
-    n = nodes.count()
+    all_nodes = durable(graph_nodes(friendships))
+    n = all_nodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("pagerank"))
+        return all_nodes.select("node", F.lit(0.0).alias("pagerank"))
+    # About NODES_PER_PARTITION nodes per partition, never fewer partitions
+    # than cores and never more than the session's shuffle partitions.
+    cores = spark.sparkContext.defaultParallelism
+    limit = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = partitions or min(limit, max(cores, n // NODES_PER_PARTITION + 1))
+    nodes = reused(all_nodes.repartition(parts, "node"))
     edges = friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = reused(
