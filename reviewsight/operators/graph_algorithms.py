@@ -12,13 +12,16 @@ the per-node state, not the edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import logging
 
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from reviewsight.settings import durable, small_side
 
+log = logging.getLogger(__name__)
+
 
 def reused(df: DataFrame) -> DataFrame:
     """Keep a table that every round joins, with its hash partitioning.
@@ -227,6 +230,7 @@ def reviewer_pagerank(
         ranks.unpersist()
         ranks = new.drop("_old")
         dangling = stats["dangling"] or 0.0
+        log.info("pagerank round %d: largest relative change %s", step, stats["change"])
         if stats["change"] is not None and stats["change"] < tolerance:
             break
     for table in (nodes, weighted):
