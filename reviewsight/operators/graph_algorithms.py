@@ -65,8 +65,8 @@ def mutual_friendships(friendships: DataFrame) -> DataFrame:
     return forward.join(backward, ["user_a", "user_b"], "inner")
 
 
-def friendship_triangles(friendships: DataFrame) -> DataFrame:
-    """Triangles per node of the undirected simple graph, plus a NULL-node total row.
+def triangle_list(friendships: DataFrame) -> DataFrame:
+    """Every triangle of the undirected simple graph once, as ``(u, v, w)``.
 
     Edges are oriented from the lower to the higher (degree, id) end, which
     bounds every node's out-neighbourhood by about the square root of twice
@@ -75,8 +75,7 @@ def friendship_triangles(friendships: DataFrame) -> DataFrame:
     edge; a high-degree user never anchors a large neighbourhood.
     """
     edges = simple_edges(friendships)
-    pairs = neighbour_pairs(edges)
-    degree = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    degree = neighbour_pairs(edges).groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     deg = small_side(degree)
     ranked = (
         edges.join(deg.select(F.col("u").alias("a"), F.col("deg").alias("da")), "a")
@@ -92,15 +91,20 @@ def friendship_triangles(friendships: DataFrame) -> DataFrame:
         F.col("x.lo").alias("u"), F.col("x.hi").alias("v"), F.col("y.hi").alias("w")
     )
     closing = edges.select(F.col("a").alias("ca"), F.col("b").alias("cb"))
-    triangles = wedges.join(
+    return wedges.join(
         closing,
         (F.col("ca") == F.least("v", "w")) & (F.col("cb") == F.greatest("v", "w")),
         "inner",
     ).select("u", "v", "w")
+
+
+def friendship_triangles(friendships: DataFrame) -> DataFrame:
+    """Triangles per node of the undirected simple graph, plus a NULL-node total row."""
+    triangles = triangle_list(friendships)
     per_node = triangles.select(F.explode(F.array("u", "v", "w")).alias("node")).groupBy("node").agg(
         F.count(F.lit(1)).alias("n")
     )
-    nodes = degree.select(F.col("u").alias("node"))
+    nodes = neighbour_pairs(simple_edges(friendships)).select(F.col("u").alias("node")).distinct()
     counts = nodes.join(per_node, "node", "left").select(
         "node", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_triangles")
     )
@@ -110,6 +114,45 @@ def friendship_triangles(friendships: DataFrame) -> DataFrame:
     return counts.unionByName(total)
 
 
+def friends_of_friends_approx(friendships: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per user with a friend, an estimate of the users exactly two steps away.
+
+    An exact count needs every pair of a hub's neighbours.  Instead each user
+    keeps an HLL sketch of its neighbours; a user's two-step reach ``R`` is
+    the union of its neighbours' sketches (one sketch per edge, merged per
+    user), and
+
+        n_second = |R| - 1 - (neighbours sharing a triangle with the user),
+
+    since ``R`` holds the user itself and exactly those neighbours.  Only
+    ``|R|`` is estimated (about 1.6% relative standard error at
+    ``lg_k=12``, exact while a sketch is still a short list); the other
+    terms are exact.
+    """
+    pairs = neighbour_pairs(simple_edges(friendships))
+    sketches = pairs.groupBy("u").agg(F.hll_sketch_agg("v", lg_k).alias("s"))
+    reach = (
+        pairs.join(sketches, "u")
+        .groupBy(F.col("v").alias("node"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("s")).alias("reach"))
+    )
+    triangles = triangle_list(friendships)
+    sides = F.array(
+        F.struct(F.col("u").alias("node"), F.col("v").alias("nbr")),
+        F.struct(F.col("v").alias("node"), F.col("u").alias("nbr")),
+        F.struct(F.col("u").alias("node"), F.col("w").alias("nbr")),
+        F.struct(F.col("w").alias("node"), F.col("u").alias("nbr")),
+        F.struct(F.col("v").alias("node"), F.col("w").alias("nbr")),
+        F.struct(F.col("w").alias("node"), F.col("v").alias("nbr")),
+    )
+    closed = triangles.select(F.inline(sides)).distinct().groupBy("node").agg(
+        F.count(F.lit(1)).alias("closed")
+    )
+    joined = reach.join(closed, "node", "left")
+    estimate = F.col("reach") - 1 - F.coalesce(F.col("closed"), F.lit(0))
+    return joined.select("node", F.greatest(F.round(estimate), F.lit(0)).cast("bigint").alias("n_second"))
+
+
 def _same_edges(old: DataFrame, new: DataFrame) -> bool:
     """Whether two materialised edge sets hold the same rows (one small job each way)."""
     return new.exceptAll(old).limit(1).count() == 0 and old.exceptAll(new).limit(1).count() == 0

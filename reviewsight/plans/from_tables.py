@@ -500,3 +500,9 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     r, lx, sw = _rls(spark, data_dir)
     return S.category_label_sentiment(r, tb.businesses(spark, data_dir), lx, sw)
+
+
+def friends_of_friends_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewsight.operators import graph_algorithms as GA
+
+    return GA.friends_of_friends_approx(tb.friendships(spark, data_dir))

@@ -170,3 +170,19 @@ def test_communities_cover_nodes(spark, graph):
     # A community never spans two connected components.
     for n, c in got.items():
         assert comp[n] == comp[c]
+
+
+def test_friends_of_friends_estimate(spark, graph):
+    df, edges = graph
+    nodes, adj = simple_graph(edges)
+    want = {}
+    for n in nodes:
+        if not adj[n]:
+            continue
+        two = set().union(*(adj[m] for m in adj[n])) - adj[n] - {n}
+        want[n] = len(two)
+    got = {r.node: r.n_second for r in GA.friends_of_friends_approx(df).collect()}
+    assert set(got) == set(want)
+    for n, exact in want.items():
+        reach = exact + 1 + len({x for x in adj[n] if adj[x] & adj[n]})
+        assert abs(got[n] - exact) <= 0.05 * reach + 1
