@@ -233,10 +233,13 @@ def statistics_report_job(
         files = sinks.write_tsv_report(per_year, centroids, cities, tsv_dir)
     if verbose:
         # Per-city and per-postal-code sections grow with the listing: print their head only.
-        for part in parts:
-            section = part.select("section").first()
-            if section is not None:
-                show(section["section"], part.select("item", "value"), 50)
+        sections = [
+            "table_counts", "review_figures", "reviews_per_year", "top_businesses", "top_reviewers",
+            "avg_rating_by_city", "top_categories", "postal_centroids", "degree_figures",
+            "top_in_degree", "top_out_degree",
+        ]
+        for name, part in zip(sections, parts):
+            show(name, part.select("item", "value"), 50)
     return JobResult(report, {}, files)
 
 
