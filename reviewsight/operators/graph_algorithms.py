@@ -167,7 +167,7 @@ def friend_components(friendships: DataFrame, max_rounds: int = 200) -> DataFram
     neighbours.  Isolated nodes (self-loops only) are their own component.
     """
     edges = durable(simple_edges(friendships).select(F.col("a").alias("u"), F.col("b").alias("v")))
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Large star: link every larger neighbour of u to the least id around u.
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -190,10 +190,11 @@ def friend_components(friendships: DataFrame, max_rounds: int = 200) -> DataFram
             F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")
         ).distinct()
         small = durable(small)
-        if _same_edges(edges, small):
-            edges = small
-            break
+        stable = _same_edges(edges, small)
         edges = small
+        log.info("components round %d: %s", step, "stable" if stable else "changed")
+        if stable:
+            break
     # After convergence each non-root node links to the root of its component.
     labels = edges.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
     nodes = graph_nodes(friendships)
@@ -292,7 +293,7 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
     """
     pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
     core = durable(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")))
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         # Capping by the node's own value commutes with the h-index, so the
         # neighbour values are counted uncapped and the cap applied once.
         nb = pairs.join(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v")
@@ -304,6 +305,7 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
         new = durable(core.join(h, "u").select("u", capped.alias("core"), (capped != F.col("core")).alias("changed")))
         done = new.where(F.col("changed")).limit(1).count() == 0
         core = new.drop("changed")
+        log.info("core numbers round %d: %s", step, "stable" if done else "changed")
         if done:
             break
     pairs.unpersist()
