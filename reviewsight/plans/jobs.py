@@ -368,3 +368,16 @@ __all__ = [
     "sentiment_ranking_job",
     "matched_sentiment_ranking_job",
 ]
+
+
+# DuckDB statement over the friendships view, stating the degree figures.
+DEGREE_FIGURES_SQL = """
+SELECT count(*)::BIGINT AS n_nodes, coalesce(sum(out_degree), 0)::BIGINT AS n_edges,
+       avg(out_degree)::DOUBLE AS mean_out_degree, avg(in_degree)::DOUBLE AS mean_in_degree,
+       median(out_degree)::DOUBLE AS median_out_degree, median(in_degree)::DOUBLE AS median_in_degree
+FROM (
+  SELECT node, sum(o) AS out_degree, sum(i) AS in_degree
+  FROM (SELECT src AS node, 1 AS o, 0 AS i FROM friendships UNION ALL SELECT dst, 0, 1 FROM friendships)
+  GROUP BY node
+)
+"""

@@ -20,6 +20,7 @@ from reviewsight.operators import quality as Q
 from reviewsight.operators import reviews as R
 from reviewsight.operators import tokens as T
 from reviewsight.plans import from_tables as q
+from reviewsight.plans import jobs as J
 from reviewsight.sources import sinks as K
 
 CASES = {
@@ -58,6 +59,8 @@ CASES = {
     "mutual_friendships": (q.mutual_friendships, GA.MUTUAL_FRIENDSHIPS_SQL),
     "friendship_triangles": (q.friendship_triangles, GA.FRIENDSHIP_TRIANGLES_SQL),
     "latest_review_versions": (q.latest_review_versions, Q.LATEST_REVIEW_VERSIONS_SQL),
+    "degree_statistics_job": (q.degree_statistics_job, J.DEGREE_FIGURES_SQL),
+    "review_business_join_job": (q.review_business_join_job, R.TOP_REVIEWERS_SQL),
 }
 
 TABLES = ["reviews", "businesses", "friendships", "lexicon", "stopwords"]
