@@ -2,8 +2,9 @@
 
 ``ingest_reviews`` writes two outputs: the typed, de-duplicated review table
 partitioned by review year, and a quarantine table of the rows it set aside
-with their reason.  Both are replaced on a rerun, so running twice never
-appends twice.
+with their reason.  Each run writes a new, committed run folder and readers
+take the latest, so a rerun replaces what they see and never appends twice;
+nothing is deleted.
 
 ``merge_sentiment_totals`` folds a new batch of reviews into a stored table
 of per-business totals.  The table is a folder of immutable versions; a merge
@@ -21,65 +22,68 @@ from pyspark.sql import functions as F
 
 from reviewsight.operators.quality import clean_reviews, review_quarantine
 from reviewsight.operators.sentiment import sentiment_totals
+from reviewsight.settings import committed_children, mark_committed, new_attempt_name
 
 
 def ingest_reviews(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the typed review table and its quarantine under ``out_dir``; return the typed table.
 
-    Layout: ``out_dir/reviews`` (Parquet, partitioned by ``year``) and
-    ``out_dir/quarantine`` (Parquet, raw columns and ``reason``).
+    Each run writes a new folder ``out_dir/run=<time>-<tag>`` holding
+    ``reviews`` (Parquet, partitioned by ``year``) and ``quarantine`` (raw
+    columns and ``reason``), then marks it committed.  Readers take the latest
+    committed run, so a rerun replaces what they see and never appends to it;
+    earlier runs stay untouched until their owner removes them.
     """
-    typed_path = posixpath.join(out_dir, "reviews")
-    quarantine_path = posixpath.join(out_dir, "quarantine")
-    review_quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
+    run = posixpath.join(out_dir, f"run={new_attempt_name()}")
+    review_quarantine(raw).write.parquet(posixpath.join(run, "quarantine"))
     clean = clean_reviews(raw).withColumn("year", F.year("ts"))
-    clean.write.mode("overwrite").partitionBy("year").parquet(typed_path)
+    clean.write.partitionBy("year").parquet(posixpath.join(run, "reviews"))
+    mark_committed(spark, run)
     return read_ingested(spark, out_dir)
 
 
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the latest committed ingest run under ``out_dir``."""
+    runs = committed_children(spark, out_dir, "run=")
+    if not runs:
+        raise FileNotFoundError(f"no committed ingest run under {out_dir}")
+    return posixpath.join(out_dir, runs[-1])
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed review table written by :func:`ingest_reviews`."""
-    typed = spark.read.parquet(posixpath.join(out_dir, "reviews"))
+    """The typed review table of the latest run of :func:`ingest_reviews`."""
+    typed = spark.read.parquet(posixpath.join(latest_run(spark, out_dir), "reviews"))
     return typed.select("review_id", "user_id", "business_id", "text", "ts")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantine table written by :func:`ingest_reviews`."""
-    return spark.read.parquet(posixpath.join(out_dir, "quarantine"))
-
-
-# Written last into a version folder; a version without it is an unfinished merge.
-COMMIT_MARKER = "_COMMITTED"
+    """The quarantine table of the latest run of :func:`ingest_reviews`."""
+    return spark.read.parquet(posixpath.join(latest_run(spark, out_dir), "quarantine"))
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Committed versions as ``(number, folder name)``, ascending."""
     out = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-            out.append(int(name.split("=", 1)[1]))
+    for name in committed_children(spark, table_dir, "version="):
+        number = name.split("=", 1)[1].split("-", 1)[0]
+        out.append((int(number), name))
     return sorted(out)
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest complete version of a totals table, or None when there is none."""
+    """The latest committed version of a totals table, or None when there is none."""
     versions = _versions(spark, table_dir)
     if not versions:
         return None
-    latest = posixpath.join(table_dir, f"version={versions[-1]:08d}")
+    latest = posixpath.join(table_dir, versions[-1][1])
     return spark.read.parquet(latest).select("business_id", "n_reviews", "sentiment")
 
 
 def _applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
-    totals_versions = _versions(spark, table_dir)
-    if not totals_versions:
+    versions = _versions(spark, table_dir)
+    if not versions:
         return set()
-    latest = posixpath.join(table_dir, f"version={totals_versions[-1]:08d}")
+    latest = posixpath.join(table_dir, versions[-1][1])
     # The applied-batch list is stored with each version; it grows by one id per merge.
     rows = spark.read.parquet(posixpath.join(latest, "_batches")).collect()
     return {r["batch_id"] for r in rows}
@@ -123,18 +127,14 @@ def merge_sentiment_totals(
             (F.coalesce("c.sentiment", F.lit(0)) + F.coalesce("b.sentiment", F.lit(0))).cast("bigint").alias("sentiment"),
         )
         applied = sorted(_applied_batches(spark, table_dir))
-    next_version = (versions[-1] + 1) if versions else 1
-    target = posixpath.join(table_dir, f"version={next_version:08d}")
-    merged.write.mode("overwrite").parquet(target)
+    next_version = (versions[-1][0] + 1) if versions else 1
+    # A fresh folder per attempt: an unfinished earlier attempt is skipped, never removed.
+    target = posixpath.join(table_dir, f"version={next_version:08d}-{new_attempt_name()}")
+    merged.write.parquet(target)
     # The batch list is tiny (one id per merge) and travels with the version it describes.
-    spark.createDataFrame([(b,) for b in applied + [batch_id]], "batch_id string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(posixpath.join(target, "_batches"))
-    _touch(spark, posixpath.join(target, COMMIT_MARKER))
+    spark.createDataFrame([(b,) for b in applied + [batch_id]], "batch_id string").coalesce(1).write.parquet(
+        posixpath.join(target, "_batches")
+    )
+    mark_committed(spark, target)
     return read_totals(spark, table_dir)
 
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()

@@ -132,3 +132,43 @@ def cluster_settings(total_cores: int, input_bytes: int) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
     }
+
+
+# Written last into an output folder; a folder without it is an unfinished attempt.
+COMMIT_MARKER = "_COMMITTED"
+
+
+def new_attempt_name() -> str:
+    """A sortable, unique folder name for one write attempt (UTC time, then a random tag)."""
+    import time
+
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write the commit marker into ``folder``, the last step of an attempt."""
+    path, fs = _fs(spark, posixpath.join(folder, COMMIT_MARKER))
+    fs.create(path, False).close()
+
+
+def committed_children(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``parent`` starting with ``prefix`` that hold the commit marker.
+
+    Unfinished attempts are skipped, never removed.
+    """
+    path, fs = _fs(spark, parent)
+    if not fs.exists(path):
+        return []
+    jvm = spark.sparkContext._jvm
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
+            names.append(name)
+    return sorted(names)

@@ -4,9 +4,10 @@ Every job is a Structured Streaming query with a checkpoint folder, so a
 stopped or failed run resumes from its last committed micro-batch without
 losing or double-counting rows.  Running totals live in Spark's state store
 (``outputMode("update")``); each micro-batch's changed keys are written by
-``foreachBatch`` into a folder named after the batch id, which makes a
-replayed batch overwrite its own output instead of adding to it.  Readers
-resolve the latest value of each key (an upsert by key, merged on read).
+``foreachBatch`` into a fresh attempt folder under a folder named after the
+batch id, committed last.  Readers use one committed attempt per batch id, so
+a replayed batch never adds to its earlier output and nothing is deleted, and
+they resolve the latest value of each key (an upsert by key, merged on read).
 
 The jobs here run with ``trigger(availableNow=True)``: they process every file
 present, in micro-batches, then stop.  The same queries run continuously with
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.functions.time import epoch_prefix, review_timestamp
 from reviewsight.operators.sentiment import scored_token_rows
-from reviewsight.settings import path_exists
+from reviewsight.settings import committed_children, mark_committed, new_attempt_name, path_exists
 from reviewsight.sources.tables import REVIEWS_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -37,22 +38,49 @@ def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
+def _write_attempt(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into a new attempt folder of its batch id, then commit it."""
+    attempt = posixpath.join(table_dir, f"{BATCH_COLUMN}={batch_id:012d}", f"attempt={new_attempt_name()}")
+    batch.write.parquet(attempt)
+    mark_committed(batch.sparkSession, attempt)
+
+
 def _upsert_log_writer(table_dir: str):
     """A foreachBatch function writing a batch's changed rows under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = posixpath.join(table_dir, f"{BATCH_COLUMN}={batch_id:012d}")
-        batch.write.mode("overwrite").parquet(target)
+        _write_attempt(batch, table_dir, batch_id)
 
     return write
 
 
+def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    if not path_exists(spark, table_dir):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = (status.getPath().getName() for status in fs.listStatus(path))
+    return sorted(n for n in names if n.startswith(BATCH_COLUMN + "="))
+
+
+def read_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """One committed attempt per batch id of a batch log, with its ``batch_id`` column."""
+    paths = []
+    for batch in _batch_folders(spark, table_dir):
+        attempts = committed_children(spark, posixpath.join(table_dir, batch), "attempt=")
+        if attempts:
+            paths.append(posixpath.join(table_dir, batch, attempts[-1]))
+    if not paths:
+        return None
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
+
+
 def read_upserts(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The latest row of each key across the batch folders of an upsert log."""
-
-    if not path_exists(spark, table_dir):
+    log = read_batches(spark, table_dir)
+    if log is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(table_dir)
     values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
@@ -130,14 +158,14 @@ def streaming_daily_review_counts(
     firsts = days.dropDuplicates(["day", "user_id"])
 
     def count_new_pairs(batch: DataFrame, batch_id: int) -> None:
-        target = posixpath.join(users_dir, f"{BATCH_COLUMN}={batch_id:012d}")
-        batch.groupBy("day").agg(F.count(F.lit(1)).alias("new_users")).write.mode("overwrite").parquet(target)
+        _write_attempt(batch.groupBy("day").agg(F.count(F.lit(1)).alias("new_users")), users_dir, batch_id)
 
     _run(firsts.writeStream.outputMode("append").foreachBatch(count_new_pairs), posixpath.join(checkpoint_dir, "users"))
     rows = read_upserts(spark, rows_dir, ["day"], "day date, n_reviews bigint")
-    if not path_exists(spark, users_dir):
+    new_users = read_batches(spark, users_dir)
+    if new_users is None:
         return spark.createDataFrame([], "day date, n_reviews bigint, n_users bigint")
-    users = spark.read.parquet(users_dir).groupBy("day").agg(F.sum("new_users").cast("bigint").alias("n_users"))
+    users = new_users.groupBy("day").agg(F.sum("new_users").cast("bigint").alias("n_users"))
     return rows.join(users, "day", "left").select(
         "day", "n_reviews", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users")
     )

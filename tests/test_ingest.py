@@ -17,7 +17,9 @@ def test_ingest_rerun_replaces(spark, odd, tmp_out):
     again = I.ingest_reviews(spark, raw, tmp_out)
     assert again.count() == first
     assert again.columns == ["review_id", "user_id", "business_id", "text", "ts"]
-    years = {d for d in os.listdir(os.path.join(tmp_out, "reviews")) if d.startswith("year=")}
+    runs = sorted(d for d in os.listdir(tmp_out) if d.startswith("run="))
+    assert len(runs) == 2
+    years = {d for d in os.listdir(os.path.join(tmp_out, runs[-1], "reviews")) if d.startswith("year=")}
     assert years == {f"year={r.y}" for r in again.select(F.year("ts").alias("y")).distinct().collect()}
     quarantine = I.read_quarantine(spark, tmp_out)
     assert quarantine.count() == q.review_quarantine(spark, odd).count()
