@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from reviewsight.llm.components import connected_components
 from reviewsight.llm.hashing import MULTIPLIERS, linked_groups, mixed, window_hashes, word_hashes
@@ -56,19 +57,19 @@ def least_under_orders(shingles: np.ndarray) -> np.ndarray:
 
 
 def index_entry(size: int, percent: int) -> Callable:
-    """A function giving set size, prefix, combinations and a short sketch of a text."""
+    """A function giving set size, digest, prefix, combinations and a short sketch of a text."""
 
     def entry(text: str | None) -> tuple:
         shingles = shingle_set(text, size)
         n = len(shingles)
         if not n:
-            return 0, [], [], b""
+            return 0, None, [], [], b""
         prefix = shingles[: n - -(-percent * n // 100) + 1]
         least = least_under_orders(shingles)
         rows = mixed(least).reshape(COMBINATIONS, COMBINED) * MULTIPLIERS[:COMBINED]
         combined = mixed(rows.sum(axis=1, dtype=np.uint64) + np.arange(COMBINATIONS, dtype=np.uint64))
         sketch = (mixed(least[:32]) & np.uint64(255)).astype(np.uint8).tobytes()
-        return n, prefix.view(np.int64), combined.view(np.int64), sketch
+        return n, xxh3_128_digest(shingles), prefix.view(np.int64), combined.view(np.int64), sketch
 
     return entry
 
@@ -149,24 +150,22 @@ def verified_edges(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
-    """Rows of ``members`` once for each pair of blocks of their family that they take part in.
+    """``doc_id``, ``family``, ``pack`` and ``pairs``, the pairs of blocks that a document takes part in.
 
-    Families that fit one block are packed together, so that a task gets
-    enough rows at a time.
+    Families of one document are left out.  Families that fit one block are
+    packed together, so that a task gets enough rows at a time.
     """
-    sizes = stored(members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "jaccard-families")
+    sizes = members.groupBy("family").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = stored(sizes.select("family", F.ceil(F.col("n") / BLOCK).alias("blocks")), "jaccard-families")
     packs = max(members.count() // 2_000, 1)
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return (
-        members.join(sizes, "family")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .withColumn(
-            "pack", F.when(F.col("blocks") > 1, F.col("family")).otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(packs)))
-        )
-        .select("pack", "low", "high", "family", "doc_id", "shingles")
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
+    )
+    packed = -1 - F.pmod(F.xxhash64("family"), F.lit(packs))
+    return members.join(sizes, "family").select(
+        "doc_id", "family", F.when(F.col("blocks") > 1, F.col("family")).otherwise(packed).alias("pack"), pairs.alias("pairs")
     )
 
 
@@ -179,25 +178,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     with nothing; rows that share an id share its component.
     """
     entry = text_function(
-        lambda: index_entry(size, percent), "n long, prefix array<long>, combined array<long>, sketch binary"
+        lambda: index_entry(size, percent),
+        "n long, digest binary, prefix array<long>, combined array<long>, sketch binary",
     )
     entries = stored(docs.select("doc_id", entry(F.col("text")).alias("entry")), "jaccard-entries")
     families = connected_components(candidate_edges(entries)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("family")
     )
+    equal = entries.where("entry.n > 0").select("doc_id", "entry.digest")
+    first = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("first")), "jaccard-copies")
+    different = stored(families.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "jaccard-different")
     whole = text_function(lambda: lambda text: shingle_set(text, size).tobytes(), "binary")
-    members = stored(
-        docs.select("doc_id", "text").join(families, "doc_id").select("doc_id", "family", whole(F.col("text")).alias("shingles")),
-        "jaccard-members",
-    )
-    equal = members.select("doc_id", F.sha2("shingles", 256).alias("digest"))
-    copies = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("first")), "jaccard-copies")
-    different = stored(members.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "jaccard-sets")
+    members = docs.select("doc_id", "text").join(stored(in_blocks(different), "jaccard-members"), "doc_id")
     links = (
-        in_blocks(different)
+        members.select("doc_id", "family", "pack", "pairs", whole(F.col("text")).alias("shingles"))
+        .select("doc_id", "family", "pack", "shingles", F.inline("pairs"))
         .groupBy("pack", "low", "high")
         .applyInPandas(verified_edges(percent), "a long, b long")
-        .union(equal.join(copies, "digest").where("doc_id != first").select("doc_id", "first"))
+        .union(equal.join(first, "digest").where("doc_id != first").select("doc_id", "first"))
     )
     return entries.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("entry.n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
