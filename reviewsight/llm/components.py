@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewsight.llm.storage import stored
+from reviewsight.llm.storage import Scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and repeats don't matter.  Rows with a null end are left out, a node that
     is only linked to itself is its own component.
     """
+    with Scratch(edges.sparkSession, "components") as scratch:
+        return stored(contracted(edges, scratch), "components")
+
+
+def contracted(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The components, from tables in ``scratch``."""
     known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
-    graph = stored(known.union(known.select("b", "a")).distinct(), "components-edges")
+    graph = scratch.keep(known.union(known.select("b", "a")).distinct())
     pointers = []
     for turn in count():
         if graph.isEmpty():
@@ -34,29 +40,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         def least(end: str):
             return F.struct(F.xxhash64(F.lit(turn), end).alias("hash"), F.col(end).alias("node"))
 
-        points = stored(
+        points = scratch.keep(
             graph.groupBy("a")
             .agg(F.least(F.min(least("b")), F.min(least("a"))).alias("least"))
-            .select("a", F.col("least.node").alias("to")),
-            "components-pointers",
+            .select("a", F.col("least.node").alias("to"))
         )
         pointers.append(points)
-        graph = stored(
+        graph = scratch.keep(
             graph.join(points, "a")
             .select(F.col("to").alias("from"), "b")
             .join(points.select(F.col("a").alias("b"), "to"), "b")
             .where(F.col("from") != F.col("to"))
             .select(F.col("from").alias("a"), F.col("to").alias("b"))
-            .distinct(),
-            "components-edges",
+            .distinct()
         )
     if not pointers:
-        return known.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+        return graph.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = pointers[0].select(F.col("a").alias("node"), F.col("to").alias("root"))
     for points in pointers[1:]:
         roots = roots.join(points.select(F.col("a").alias("root"), "to"), "root", "left").select(
             "node", F.coalesce("to", "root").alias("root")
         )
-    roots = stored(roots, "components-roots")
+    roots = scratch.keep(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")

@@ -189,7 +189,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     first = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("first")), "jaccard-copies")
     different = stored(families.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "jaccard-different")
     whole = text_function(lambda: lambda text: shingle_set(text, size).tobytes(), "binary")
-    members = docs.select("doc_id", "text").join(stored(in_blocks(different), "jaccard-members"), "doc_id")
+    # Both sides grow with the corpus, so neither may ever be broadcast.
+    members = stored(in_blocks(different), "jaccard-members").hint("merge")
+    members = docs.select("doc_id", "text").join(members, "doc_id")
     links = (
         members.select("doc_id", "family", "pack", "pairs", whole(F.col("text")).alias("shingles"))
         .select("doc_id", "family", "pack", "shingles", F.inline("pairs"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsight.llm.hashing import window_hashes, word_hashes
-from reviewsight.llm.storage import stored
+from reviewsight.llm.storage import Scratch, stored
 from reviewsight.llm.texts import text_function, word_bytes
 
 WINDOW = 13
@@ -64,26 +64,45 @@ def passages(value: dict) -> list[tuple]:
     ]
 
 
+def recurring_patterns(shard: pd.DataFrame, texts: list[tuple]) -> dict[tuple, int]:
+    """Word sequences found in several documents, with the first of them.
+
+    If all documents with an anchor have the same passage around it, the
+    passage recurs as a whole.  Else each of its windows is looked at.
+    """
+    alone = ~shard.anchor.duplicated(keep=False)
+    patterns, seen = {}, {}
+    for words, doc, documents, whole in zip(texts, shard["first"].tolist(), shard.documents.tolist(), alone.tolist()):
+        if whole:
+            if documents > 1:
+                patterns[words] = doc
+            continue
+        for window in {words[i : i + WINDOW] for i in range(len(words) - WINDOW + 1)}:
+            first = min(doc, seen.get(window, doc))
+            if documents > 1 or window in seen:
+                patterns[window] = first
+            seen[window] = first
+    return patterns
+
+
 def locate(shard: pd.DataFrame) -> pd.DataFrame:
-    """For each passage of a shard, its recurring windows and the first document of each."""
+    """For each passage of a shard, where recurring sequences lie and the first document of each."""
     numbers: dict[str, int] = {}
-    texts = [tuple(numbers.setdefault(w, len(numbers)) for w in text.split(" ")) for text in shard.passage]
-    first: dict[tuple, int] = {}
-    recurring = set()
-    for words, doc, documents in zip(texts, shard["first"].tolist(), shard.documents.tolist()):
-        for window in {words[i : i + WINDOW] for i in range(len(words) - WINDOW + 1)}:
-            if documents > 1 or window in first:
-                recurring.add(window)
-            first[window] = min(doc, first.get(window, doc))
+    texts = [tuple([numbers.setdefault(w, len(numbers)) for w in text.split(" ")]) for text in shard.passage]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for window in recurring:
-        automaton.add_word(window, first[window])
-    if not recurring:
-        return pd.DataFrame({"anchor": [], "digest": [], "places": []})
-    automaton.make_automaton()
-    places = [[{"at": end - WINDOW + 1, "first": doc} for end, doc in automaton.iter(words)] for words in texts]
-    found = pd.DataFrame({"anchor": shard.anchor, "digest": shard.digest, "places": places})
-    return found[found.places.map(bool)]
+    for words, first in recurring_patterns(shard, texts).items():
+        automaton.add_word(words, (len(words), first))
+    rows, at, length, first = [], [], [], []
+    if len(automaton):
+        automaton.make_automaton()
+        for row, words in enumerate(texts):
+            for end, (size, doc) in automaton.iter(words):
+                rows.append(row)
+                at.append(end - size + 1)
+                length.append(size)
+                first.append(doc)
+    found = shard[["anchor", "digest"]].iloc[rows]
+    return found.assign(at=np.array(at, int), length=np.array(length, int), first=np.array(first, int))
 
 
 def kept_words(value: dict) -> tuple[int, int, str]:
@@ -101,37 +120,43 @@ def on_text_and(name: str, kind: str, function: Callable, returns: str) -> Colum
     return text_function(lambda: function, returns)(F.struct("text", F.col(name).cast(kind).alias(name)))
 
 
+def shared_anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shared``, those of its anchors that other documents have too."""
+    find = text_function(lambda: anchors, "array<long>")
+    with Scratch(docs.sparkSession, "phrases-anchors") as scratch:
+        named = scratch.keep(docs.select("doc_id", F.explode(find(F.col("text"))).alias("anchor")))
+        shared = scratch.keep(named.groupBy("anchor").count().where("count > 1").select("anchor"))
+        of_document = named.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+        return stored(of_document, "phrases-shared")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``starts``, the windows of a document that an earlier one has too."""
-    named = docs.select("doc_id", F.explode(text_function(lambda: anchors, "array<long>")(F.col("text"))).alias("anchor"))
-    named = stored(named, "phrases-anchors")
-    shared = stored(named.groupBy("anchor").count().where("count > 1").select("anchor"), "phrases-shared")
-    candidates = stored(
-        named.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "phrases-candidates"
-    )
-    found = docs.select("doc_id", "text").join(candidates, "doc_id")
     cut = on_text_and("shared", "array<long>", passages, "array<struct<anchor long, start int, passage string>>")
-    cut_out = stored(
-        found.select("doc_id", F.inline(cut)).withColumn("digest", F.xxhash64("passage")), "phrases-passages"
-    )
-    different = cut_out.groupBy("anchor", "digest", "passage").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("documents")
-    )
-    different = stored(different, "phrases-different")
-    shards = max(different.count() // SHARD_PASSAGES, 1)
-    places = (
-        different.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-        .applyInPandas(locate, "anchor long, digest long, places array<struct<at int, first long>>")
-    )
-    places = stored(places, "phrases-places")
-    return (
-        cut_out.select("doc_id", "anchor", "start", "digest")
-        .join(places, ["anchor", "digest"])
-        .select("doc_id", F.expr("transform(filter(places, p -> p.first < doc_id), p -> p.at + start)").alias("starts"))
-        .where(F.size("starts") > 0)
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    )
+    with Scratch(docs.sparkSession, "phrases-passages") as scratch:
+        found = docs.select("doc_id", "text").join(shared_anchors(docs), "doc_id")
+        cut_out = scratch.keep(found.select("doc_id", F.inline(cut)).withColumn("digest", F.xxhash64("passage")))
+        different = scratch.keep(
+            cut_out.groupBy("anchor", "digest", "passage").agg(
+                F.min("doc_id").alias("first"), F.count("*").alias("documents")
+            )
+        )
+        shards = max(different.count() // SHARD_PASSAGES, 1)
+        places = scratch.keep(
+            different.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
+                locate, "anchor long, digest long, at int, length int, first long"
+            )
+        )
+        at = F.col("start") + F.col("at")
+        repeated = (
+            cut_out.select("doc_id", "anchor", "start", "digest")
+            .join(places, ["anchor", "digest"])
+            .where("first < doc_id")
+            .select("doc_id", F.sequence(at, at + F.col("length") - WINDOW).alias("starts"))
+        )
+        return stored(
+            repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")), "phrases-repeated"
+        )
 
 
 def without_repeated_phrases(docs: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewsight.settings import scratch_path
 
@@ -16,3 +19,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Stored tables that are only needed inside a ``with`` block.
+
+    ``keep(df)`` stores a table like ``stored``.  The end of the block deletes
+    the new folder that the tables were written to, so nothing built from
+    them may be evaluated later.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark, self.folder, self.number = spark, scratch_path(spark, purpose), count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = posixpath.join(self.folder, str(next(self.number)))
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
