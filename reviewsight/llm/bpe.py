@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reviewsight.llm.texts import text_function
 
 SHORT = 96
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 NONE = 1 << 62
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1

@@ -1,8 +1,8 @@
 """Column functions over whole texts, written as one Python function per text.
 
-``text_function`` wraps such a function as an Arrow UDF.  Texts are handed
-over a few hundred at a time, so a batch of long texts never exists twice in
-a Python worker's memory.
+``text_function`` wraps such a function as an Arrow UDF.  Texts are unpacked
+and results handed back a few hundred at a time, so a batch of long texts
+never exists twice in a Python worker's memory.
 """
 
 from __future__ import annotations
@@ -56,11 +56,8 @@ def text_function(make: Callable[[], Callable], returns: str) -> Callable[[Colum
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = make()
         for batch in batches:
-            parts = [
-                values([apply(text) for text in batch.slice(start, SLICE_ROWS).to_pylist()])
-                for start in range(0, max(len(batch), 1), SLICE_ROWS)
-            ]
-            yield pa.concat_arrays(parts)
+            for start in range(0, max(len(batch), 1), SLICE_ROWS):
+                yield values([apply(text) for text in batch.slice(start, SLICE_ROWS).to_pylist()])
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, kind)

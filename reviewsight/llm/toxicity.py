@@ -33,7 +33,7 @@ CLASSIFIERS = 4
 
 MAX_FEATURES = 4_000
 STEPS, RATE, DECAY = 300, 0.1, 1e-4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
 
 find_letters = re.compile(r"[^\W\d_]+").findall
 find_chunks = re.compile(r"[^\x20\x09-\x0D]+").findall
