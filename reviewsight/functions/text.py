@@ -6,15 +6,18 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters of the standard base64 alphabet, padding included.  Anything else
 # in a review_text value (quotes, line breaks, spaces) is noise from the export.
-BASE64_NOISE = r"[^A-Za-z0-9+/=]"
+# Each character is listed: Java tests a negated set of ranges many times slower.
+BASE64_NOISE = f"[^{ascii_letters}{digits}+/=]"
 
 # The tokeniser keeps ASCII word characters and the space that separates tokens.
-NON_TOKEN_CHARS = r"[^A-Za-z0-9_ ]"
+NON_TOKEN_CHARS = f"[^{ascii_letters}{digits}_ ]"
 
 
 def _col(c: str | Column) -> Column:

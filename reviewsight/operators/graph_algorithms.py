@@ -13,6 +13,7 @@ the per-node state, not the edges.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -105,10 +106,13 @@ def friendship_triangles(friendships: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     nodes = neighbour_pairs(simple_edges(friendships)).select(F.col("u").alias("node")).distinct()
-    counts = nodes.join(per_node, "node", "left").select(
-        "node", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_triangles")
+    counts = durable(
+        nodes.join(per_node, "node", "left").select(
+            "node", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_triangles")
+        )
     )
-    total = triangles.agg(F.count(F.lit(1)).cast("bigint").alias("n_triangles")).select(
+    # Every triangle is counted at three nodes.
+    total = counts.agg((F.coalesce(F.sum("n_triangles"), F.lit(0)) / 3).cast("bigint").alias("n_triangles")).select(
         F.lit(None).cast("string").alias("node"), "n_triangles"
     )
     return counts.unionByName(total)
@@ -119,38 +123,31 @@ def friends_of_friends_approx(friendships: DataFrame, lg_k: int = 12) -> DataFra
 
     An exact count needs every pair of a hub's neighbours.  Instead each user
     keeps an HLL sketch of its neighbours; a user's two-step reach ``R`` is
-    the union of its neighbours' sketches (one sketch per edge, merged per
-    user), and
+    the union of its own and its neighbours' sketches (one sketch per edge,
+    merged per user), and
 
-        n_second = |R| - 1 - (neighbours sharing a triangle with the user),
+        n_second = |R| - 1 - (number of neighbours).
 
-    since ``R`` holds the user itself and exactly those neighbours.  Only
-    ``|R|`` is estimated (about 1.6% relative standard error at
-    ``lg_k=12``, exact while a sketch is still a short list); the other
-    terms are exact.
+    Only ``|R|`` is estimated (about 1.6% relative standard error at
+    ``lg_k=12``, exact while a sketch is still a short list); the degree is
+    exact.
     """
     pairs = neighbour_pairs(simple_edges(friendships))
     sketches = pairs.groupBy("u").agg(F.hll_sketch_agg("v", lg_k).alias("s"))
     reach = (
         pairs.join(sketches, "u")
         .groupBy(F.col("v").alias("node"))
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("s")).alias("reach"))
+        .agg(F.hll_union_agg("s").alias("reach"))
     )
-    triangles = triangle_list(friendships)
-    sides = F.array(
-        F.struct(F.col("u").alias("node"), F.col("v").alias("nbr")),
-        F.struct(F.col("v").alias("node"), F.col("u").alias("nbr")),
-        F.struct(F.col("u").alias("node"), F.col("w").alias("nbr")),
-        F.struct(F.col("w").alias("node"), F.col("u").alias("nbr")),
-        F.struct(F.col("v").alias("node"), F.col("w").alias("nbr")),
-        F.struct(F.col("w").alias("node"), F.col("v").alias("nbr")),
+    # With its own neighbours added, the union holds exactly the user, its
+    # neighbours and the users two steps away.
+    own = pairs.groupBy(F.col("u").alias("node")).agg(
+        F.count(F.lit(1)).alias("degree"), F.hll_sketch_agg("v", lg_k).alias("own")
     )
-    closed = triangles.select(F.inline(sides)).distinct().groupBy("node").agg(
-        F.count(F.lit(1)).alias("closed")
+    estimate = F.hll_sketch_estimate(F.hll_union("reach", "own")) - 1 - F.col("degree")
+    return reach.join(own, "node").select(
+        "node", F.greatest(F.round(estimate), F.lit(0)).cast("bigint").alias("n_second")
     )
-    joined = reach.join(closed, "node", "left")
-    estimate = F.col("reach") - 1 - F.coalesce(F.col("closed"), F.lit(0))
-    return joined.select("node", F.greatest(F.round(estimate), F.lit(0)).cast("bigint").alias("n_second"))
 
 
 def _same_edges(old: DataFrame, new: DataFrame) -> bool:
@@ -158,7 +155,7 @@ def _same_edges(old: DataFrame, new: DataFrame) -> bool:
     return new.exceptAll(old).limit(1).count() == 0 and old.exceptAll(new).limit(1).count() == 0
 
 
-def friend_components(friendships: DataFrame, max_rounds: int = 200) -> DataFrame:
+def friend_components(friendships: DataFrame) -> DataFrame:
     """Connected components labelled by their least node id.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -167,7 +164,7 @@ def friend_components(friendships: DataFrame, max_rounds: int = 200) -> DataFram
     neighbours.  Isolated nodes (self-loops only) are their own component.
     """
     edges = durable(simple_edges(friendships).select(F.col("a").alias("u"), F.col("b").alias("v")))
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Large star: link every larger neighbour of u to the least id around u.
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -220,7 +217,6 @@ def reviewer_pagerank(
     friendships: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_rounds: int = 500,
     partitions: int | None = None,
 ) -> DataFrame:
     """PageRank over distinct non-loop edges, dangling mass spread evenly.
@@ -255,7 +251,7 @@ def reviewer_pagerank(
     )
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("pr")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         contrib = (
             ranks.select(F.col("node").alias("src"), "pr")
             .join(weighted, "src")
@@ -282,7 +278,7 @@ def reviewer_pagerank(
     return ranks.select("node", F.col("pr").alias("pagerank"))
 
 
-def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def friendship_kcore(friendships: DataFrame) -> DataFrame:
     """Core number of every node of the undirected simple graph.
 
     Starting from the degree, each round replaces a node's value by the
@@ -293,7 +289,7 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
     """
     pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
     core = durable(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")))
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         # Capping by the node's own value commutes with the h-index, so the
         # neighbour values are counted uncapped and the cap applied once.
         nb = pairs.join(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v")
@@ -315,16 +311,15 @@ def friendship_kcore(friendships: DataFrame, max_rounds: int = 1000) -> DataFram
     )
 
 
-def hops_from(friendships: DataFrame, source: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def hops_from(friendships: DataFrame, source: DataFrame) -> DataFrame:
     """Directed breadth-first distances from the one-row ``source`` (column ``node``).
 
     Each round joins the frontier to the edges (partitioned by source once)
     and keeps the ends not reached before.
     """
     edges = reused(friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition("src"))
-    reached = durable(source.select("node").distinct().select("node", F.lit(0).alias("hops")))
-    frontier = reached
-    for step in range(1, max_rounds + 1):
+    reached = frontier = durable(source.select("node").distinct().select("node", F.lit(0).alias("hops")))
+    for step in count(1):
         nxt = (
             frontier.select(F.col("node").alias("src"))
             .join(edges, "src")
@@ -335,39 +330,44 @@ def hops_from(friendships: DataFrame, source: DataFrame, max_rounds: int = 10000
         nxt = durable(nxt.select("node", F.lit(step).alias("hops")))
         if nxt.limit(1).count() == 0:
             break
-        reached = durable(reached.unionByName(nxt))
-        frontier = nxt
+        reached, frontier = reached.unionByName(nxt), nxt
     edges.unpersist()
     return reached
 
 
-def friend_communities(friendships: DataFrame, max_rounds: int = 20) -> DataFrame:
+def friend_communities(friendships: DataFrame) -> DataFrame:
     """Communities by synchronous label propagation on the undirected simple graph.
 
     Every node starts with its own id; each round it takes the label most
     frequent among its neighbours, ties to the least label.  Counts are
     folded per (node, label) before the per-node choice, so a hub's many
     neighbours reach the shuffle as one partial row per label and task.
-    Stops when no label changes or after ``max_rounds``.
+    The labels settle, or swing between two states for good (on a two-sided
+    graph, say).  Both show as labels equal to those of two rounds before;
+    each node then gets the lesser of its last two labels.
     """
     pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
-    labels = durable(graph_nodes(friendships).select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        votes = pairs.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u", "label").agg(
+    labels = durable(graph_nodes(friendships).select("node", F.col("node").alias("label"), F.lit(None).cast("string").alias("before")))
+    for step in count(1):
+        votes = pairs.join(labels.select(F.col("node").alias("v"), "label"), "v").groupBy("u", "label").agg(
             F.count(F.lit(1)).alias("k")
         )
         best = votes.groupBy("u").agg(F.min(F.struct((-F.col("k")).alias("nk"), F.col("label"))).alias("b"))
-        new = labels.join(best.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
+        new = durable(
+            labels.join(best.withColumnRenamed("u", "node"), "node", "left").select(
+                "node",
+                F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
+                F.col("label").alias("before"),
+                F.col("before").alias("two_before"),
+            )
         )
-        new = durable(new)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        done = changed.limit(1).count() == 0
-        labels = new
+        done = new.where(~F.col("label").eqNullSafe(F.col("two_before"))).limit(1).count() == 0
+        labels = new.drop("two_before")
+        log.info("communities round %d: %s", step, "settled" if done else "changed")
         if done:
             break
     pairs.unpersist()
-    return labels.select("node", F.col("label").alias("community"))
+    return labels.select("node", F.least("label", "before").alias("community"))
 
 
 # DuckDB statements over the friendships view, stating the same results.

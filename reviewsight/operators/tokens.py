@@ -82,35 +82,16 @@ def drop_stopword_rows(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
 def remove_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Token lists without stop words, keeping order, repeats and empty lists.
 
-    Token rows are flagged against a broadcast stop-word set and gathered back
-    per review row.  All tokens of a row come from one input partition, so the
-    partial aggregate before the exchange already holds the whole list and the
-    shuffle moves one row per review.
+    The stop words, a short fixed list, reach every row as one array, so no
+    token is shuffled.
     """
-    keyed = spread(reviews.select("review_id", "business_id", "review_text")).select(
-        F.monotonically_increasing_id().alias("_row"),
-        "review_id",
-        "business_id",
-        review_tokens(base64_text("review_text")).alias("tokens"),
-    )
-    rows = keyed.select(
-        "_row",
-        "review_id",
-        "business_id",
-        F.col("tokens").isNull().alias("_null_text"),
-        F.posexplode_outer("tokens").alias("pos", "word"),
-    )
-    stop = stopword_side(stopwords).withColumn("_stop", F.lit(True))
-    flagged = rows.join(stop, "word", "left")
-    keep = F.col("word").isNotNull() & F.col("_stop").isNull()
-    gathered = flagged.groupBy("_row", "review_id", "business_id", "_null_text").agg(
-        F.collect_list(F.when(keep, F.struct("pos", "word"))).alias("_kept")
+    tokenized = spread(reviews.select("review_id", "business_id", "review_text")).select(
+        "review_id", "business_id", review_tokens(base64_text("review_text")).alias("tokens")
     )
-    tokens = F.transform(F.array_sort("_kept"), lambda s: s["word"])
-    return gathered.select(
-        "review_id",
-        "business_id",
-        F.when(F.col("_null_text"), F.lit(None)).otherwise(tokens).alias("tokens"),
+    stop = stopword_set(stopwords).agg(F.collect_set("word")).scalar()
+    listed = tokenized.withColumn("_stop", stop)
+    return listed.select(
+        "review_id", "business_id", F.filter("tokens", lambda t: ~F.array_contains("_stop", t)).alias("tokens")
     )
 
 

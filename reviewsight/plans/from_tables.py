@@ -387,11 +387,11 @@ def write_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.review_statistics_job(spark, tb.table_path(data_dir, "reviews"), verbose=False).result
+    return J.review_statistics_job(spark, tb.table_path(data_dir, "reviews")).result
 
 
 def degree_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.degree_statistics_job(spark, tb.table_path(data_dir, "friendships"), verbose=False).result
+    return J.degree_statistics_job(spark, tb.table_path(data_dir, "friendships")).result
 
 
 def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +400,6 @@ def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         tb.table_path(data_dir, "reviews"),
         tb.table_path(data_dir, "businesses"),
         tb.table_path(data_dir, "friendships"),
-        verbose=False,
     ).result
 
 
@@ -410,7 +409,6 @@ def review_business_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
         tb.table_path(data_dir, "reviews"),
         tb.table_path(data_dir, "businesses"),
         tb.table_path(data_dir, "friendships"),
-        verbose=False,
     ).result
 
 
@@ -421,7 +419,6 @@ def sentiment_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
         tb.table_path(data_dir, "lexicon"),
         tb.table_path(data_dir, "stopwords"),
         scratch_path(spark, "sentiment-ranking"),
-        verbose=False,
     ).result
 
 
@@ -432,7 +429,6 @@ def matched_sentiment_ranking_job(spark: SparkSession, data_dir: str) -> DataFra
         tb.table_path(data_dir, "lexicon"),
         tb.table_path(data_dir, "stopwords"),
         scratch_path(spark, "matched-ranking"),
-        verbose=False,
     ).result
 
 

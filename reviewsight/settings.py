@@ -9,6 +9,7 @@ the loss of an executor.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         import tempfile
 
         root = tempfile.mkdtemp(prefix="reviewsight-checkpoints-")
@@ -128,6 +129,7 @@ def cluster_settings(total_cores: int, input_bytes: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target),
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

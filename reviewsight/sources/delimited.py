@@ -37,11 +37,13 @@ def scan_positional(
     )
 
 
-def scan_named(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def scan_named(spark: SparkSession, path: str, sep: str = "\t", multi_line: bool = True) -> DataFrame:
     """Read a delimited file whose header names the columns; every column as text.
 
     Double quotes enclose fields holding the separator, a quote or a line
-    break, and a doubled quote inside them is one quote character.
+    break, and a doubled quote inside them is one quote character.  A file
+    whose fields hold no line breaks is read by several tasks with
+    ``multi_line=False``.
     """
     return (
         spark.read.option("sep", sep)
@@ -49,7 +51,7 @@ def scan_named(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -21,7 +21,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsight.functions.time import epoch_prefix, review_timestamp
+from reviewsight.functions.time import MAX_EPOCH_SECOND, MIN_EPOCH_SECOND, epoch_prefix, review_timestamp
 from reviewsight.operators.sentiment import scored_token_rows
 from reviewsight.settings import committed_children, mark_committed, new_attempt_name, path_exists
 from reviewsight.sources.tables import REVIEWS_SCHEMA
@@ -204,7 +204,10 @@ def streaming_windowed_counts(
     """
     stream = review_stream(spark, source_dir, files_per_batch)
     # Event time as an instant: window bounds are then aligned to UTC hours.
-    timed = stream.select("business_id", F.timestamp_seconds(epoch_prefix("review_date")).alias("ts")).where(
+    # A date outside the timestamp range would stop the stream, so it counts as undated.
+    seconds = epoch_prefix("review_date")
+    possible = seconds.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND)
+    timed = stream.select("business_id", F.when(possible, F.timestamp_seconds(seconds)).alias("ts")).where(
         F.col("ts").isNotNull()
     )
     counts = (

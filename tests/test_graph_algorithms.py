@@ -186,3 +186,12 @@ def test_friends_of_friends_estimate(spark, graph):
     for n, exact in want.items():
         reach = exact + 1 + len({x for x in adj[n] if adj[x] & adj[n]})
         assert abs(got[n] - exact) <= 0.05 * reach + 1
+
+
+def test_long_chain_and_swinging_labels(spark):
+    """Core numbers travel one hop per round; labels of a two-sided graph swing between two states."""
+    chain = [(f"n{i:02}", f"n{i + 1:02}") for i in range(24)]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    assert {r.core for r in GA.friendship_kcore(edges).collect()} == {1}
+    pair = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    assert {r.community for r in GA.friend_communities(pair).collect()} == {"a"}
