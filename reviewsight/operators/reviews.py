@@ -7,7 +7,7 @@ so a heavy user or business costs one partial row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text, utf16_length
@@ -173,6 +173,21 @@ def top_reviewers(reviews: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, [F.col("n_reviews").desc(), F.col("user_id").asc()], k)
 
 
+def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
+    """Users who started in ``cohort_year`` and reviewed in ``year``, and their share of the cohort.
+
+    Rows without a date are left out.  Each user is reduced to the set of its
+    active years, so a heavy user costs one partial set per task.
+    """
+    dated = reviews.select("user_id", F.year(review_timestamp("review_date")).alias("year")).where("year is not null")
+    users = dated.groupBy("user_id").agg(F.collect_set("year").alias("years"))
+    active = users.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    counts = active.groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("n_users"))
+    # Everyone in a cohort is active in its first year, which has the most users.
+    cohort = F.max("n_users").over(Window.partitionBy("cohort_year"))
+    return counts.select("cohort_year", "year", "n_users", (F.col("n_users") / cohort).alias("retention"))
+
+
 def reviews_with_business(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Inner join of reviews and businesses on ``business_id`` (key first, once).
 
@@ -290,3 +305,12 @@ def review_bursts(reviews: DataFrame, days: int = 28, min_reviews: int = 5, z: f
         F.col("n_reviews") > F.col("trailing_mean") + z * F.greatest(F.col("trailing_sd"), F.lit(1.0))
     )
     return scored.where(burst)
+
+REVIEWER_COHORTS_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, year({REVIEW_TS_SQL}) AS year FROM reviews WHERE {REVIEW_TS_SQL} IS NOT NULL),
+started AS (SELECT user_id, min(year) AS cohort_year FROM active GROUP BY user_id),
+cohorts AS (SELECT cohort_year, count(*) AS n FROM started GROUP BY cohort_year)
+SELECT cohort_year::INTEGER AS cohort_year, year::INTEGER AS year, count(*) AS n_users, count(*) / n AS retention
+FROM active JOIN started USING (user_id) JOIN cohorts USING (cohort_year)
+GROUP BY cohort_year, year, n
+"""

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from reviewsight.operators import approx as A
 from reviewsight.operators import businesses as B
+from reviewsight.operators import competition as C
 from reviewsight.operators import graph as G
+from reviewsight.operators import near_duplicates as N
 from reviewsight.operators import prepare as P
 from reviewsight.operators import quality as Q
 from reviewsight.operators import reviews as R
 from reviewsight.operators import sentiment as S
 from reviewsight.operators import tokens as T
+from reviewsight.operators import words as W
 from reviewsight.plans import ingest as I
 from reviewsight.plans import jobs as J
 from reviewsight.settings import scratch_path
@@ -212,6 +215,10 @@ def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_reviewers(tb.reviews(spark, data_dir), 20)
 
 
+def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.reviewer_cohorts(tb.reviews(spark, data_dir))
+
+
 def reviews_with_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reviews_with_business(tb.reviews(spark, data_dir), tb.businesses(spark, data_dir))
 
@@ -235,6 +242,19 @@ def postal_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.postal_centroids(tb.businesses(spark, data_dir))
 
 
+def local_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.local_competition(tb.businesses(spark, data_dir))
+
+
+def distinctive_business_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.distinctive_business_words(tb.reviews(spark, data_dir), tb.stopwords(spark, data_dir), 10)
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, lx, sw = _rls(spark, data_dir)
+    return W.lexicon_candidates(r, tb.businesses(spark, data_dir), lx, sw)
+
+
 # Graph degrees --------------------------------------------------------------
 
 
@@ -289,6 +309,10 @@ def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.latest_review_versions(tb.reviews(spark, data_dir))
 
 
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.near_duplicate_reviews(tb.reviews(spark, data_dir))
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.orphan_reviews(tb.reviews(spark, data_dir), tb.businesses(spark, data_dir))
 

@@ -10,18 +10,22 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from reviewsight.operators import businesses as B
+from reviewsight.operators import competition as C
 from reviewsight.operators import graph as G
 from reviewsight.operators import graph_algorithms as GA
 from reviewsight.operators import prepare as P
 from reviewsight.operators import quality as Q
 from reviewsight.operators import reviews as R
 from reviewsight.operators import tokens as T
+from reviewsight.operators import words as W
 from reviewsight.plans import from_tables as q
 from reviewsight.plans import jobs as J
 from reviewsight.sources import sinks as K
+from tests import bruteforce as bf
 
 CASES = {
     "table_counts": (q.table_counts, R.TABLE_COUNTS_SQL),
@@ -61,6 +65,10 @@ CASES = {
     "latest_review_versions": (q.latest_review_versions, Q.LATEST_REVIEW_VERSIONS_SQL),
     "degree_statistics_job": (q.degree_statistics_job, J.DEGREE_FIGURES_SQL),
     "review_business_join_job": (q.review_business_join_job, R.TOP_REVIEWERS_SQL),
+    "reviewer_cohorts": (q.reviewer_cohorts, R.REVIEWER_COHORTS_SQL),
+    "local_competition": (q.local_competition, C.LOCAL_COMPETITION_SQL),
+    "distinctive_business_words": (q.distinctive_business_words, W.DISTINCTIVE_BUSINESS_WORDS_SQL),
+    "lexicon_candidates": (q.lexicon_candidates, W.LEXICON_CANDIDATES_SQL),
 }
 
 TABLES = ["reviews", "businesses", "friendships", "lexicon", "stopwords"]
@@ -78,6 +86,12 @@ def duckdb_rows(data_dir: str, sql: str) -> Counter:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    if "review_words" in sql:
+        words = [
+            {"business_id": r["business_id"], "words": sorted(set(bf.tokens(bf.decode(r["review_text"])) or []))}
+            for r in bf.rows(data_dir, "reviews")
+        ]
+        con.register("review_words", pa.Table.from_pylist(words))
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
