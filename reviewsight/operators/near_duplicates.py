@@ -66,10 +66,11 @@ def near_duplicate_reviews(reviews: DataFrame) -> DataFrame:
     users post is compared once and its users are counted, not paired.  An
     edited review counts by the version with the most other users.
     """
-    rows = spread(reviews.select("review_id", "user_id", "review_text")).select(
-        "review_id", "user_id", review_tokens(base64_text("review_text")).alias("tokens")
+    # Unpacking one-element arrays keeps the optimizer from repeating the work inside for every later use.
+    tokenized = spread(reviews.select("review_id", "user_id", "review_text")).select(
+        "review_id", "user_id", F.explode_outer(F.array(review_tokens(base64_text("review_text")))).alias("tokens")
     )
-    rows = rows.select("review_id", "user_id", phrase_hashes("tokens").alias("phrases"))
+    rows = tokenized.select("review_id", "user_id", F.explode_outer(F.array(phrase_hashes("tokens"))).alias("phrases"))
     rows = durable(rows.where("phrases is not null").withColumn("text_id", F.xxhash64("phrases")))
     texts = durable(rows.groupBy("text_id").agg(F.first("phrases").alias("phrases")))
     users = rows.select("text_id", "user_id").distinct()

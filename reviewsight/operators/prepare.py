@@ -29,11 +29,6 @@ def decode_reviews(reviews: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def with_text(reviews: DataFrame, strict: bool = False) -> DataFrame:
-    """Add the decoded ``text`` column, keeping every input column."""
-    return reviews.withColumn("text", base64_text("review_text", strict))
-
-
 def parse_review_times(reviews: DataFrame, tz: str = "UTC", strict: bool = False) -> DataFrame:
     """``review_id``, ``review_date`` and the parsed ``ts`` (wall time in ``tz``) of every row."""
     return reviews.select(
@@ -41,11 +36,6 @@ def parse_review_times(reviews: DataFrame, tz: str = "UTC", strict: bool = False
     )
 
 
-def with_ts(reviews: DataFrame, strict: bool = False) -> DataFrame:
-    """Add the parsed ``ts`` column, keeping every input column."""
-    return reviews.withColumn("ts", review_timestamp("review_date", strict))
-
-
 def parse_businesses(businesses: DataFrame, strict: bool = False) -> DataFrame:
     """Typed and checked business rows.
 

@@ -3,39 +3,37 @@
 Repeats are rare but the texts are large, so the operators first count rows
 per ``review_id`` (a shuffle of ids only) and send full rows through a shuffle
 only when their id is repeated.  Single-delivery rows pass straight through.
+Where too many ids are repeated for a broadcast, all rows are shuffled once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text
 from reviewsight.functions.time import review_timestamp
-from reviewsight.settings import durable, small_side
+from reviewsight.settings import BROADCAST_MAX_ROWS, durable, fits_broadcast
 
 RAW_COLUMNS = ["review_id", "user_id", "business_id", "review_text", "review_date"]
 
 
-def id_counts(reviews: DataFrame) -> DataFrame:
-    """Rows per ``review_id``."""
-    return reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n_rows"))
-
-
-def split_by_repetition(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(single, repeated, counts)``: rows of ids seen once, rows of repeated ids,
-    and the per-id row counts of the repeated ids.
+def on_repeated(reviews: DataFrame, work: Callable[[DataFrame], DataFrame], max_ids: int) -> DataFrame:
+    """``work`` applied to the rows of repeated ids, and all other rows unchanged.
 
-    The repeated-id set is computed once (materialised in the checkpoint
-    folder) and broadcast when it is checked small, so splitting the review
-    table costs one shuffle of ids and no shuffle of review rows.
+    ``work`` must leave a row alone whose id occurs once.  With more than
+    ``max_ids`` repeated ids it gets all rows, which moves each of them once;
+    telling them apart first would move them twice.
     """
-    counts = id_counts(reviews)
-    repeated_ids = durable(counts.where(F.col("_n_rows") > 1))
-    ids = small_side(repeated_ids.select("review_id"))
-    single = reviews.join(ids, "review_id", "left_anti")
-    repeated = reviews.join(ids, "review_id", "left_semi")
-    return single, repeated, repeated_ids
+    counts = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = durable(counts.where("n > 1").select("review_id"))
+    if not fits_broadcast(ids, max_ids):
+        return work(reviews)
+    ids = F.broadcast(ids)
+    once = reviews.join(ids, "review_id", "left_anti")
+    return once.unionByName(work(reviews.join(ids, "review_id", "left_semi")))
 
 
 def review_quarantine(reviews: DataFrame) -> DataFrame:
@@ -60,10 +58,9 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(reviews: DataFrame) -> DataFrame:
-    """Each distinct raw row once (NULL equal to NULL), shuffling only repeated ids."""
-    single, repeated, _ = split_by_repetition(reviews.select(*RAW_COLUMNS))
-    return single.unionByName(repeated.dropDuplicates(RAW_COLUMNS))
+def distinct_rows(reviews: DataFrame, max_ids: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Each distinct raw row once (NULL equal to NULL)."""
+    return on_repeated(reviews.select(*RAW_COLUMNS), lambda rows: rows.dropDuplicates(RAW_COLUMNS), max_ids)
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
@@ -80,39 +77,28 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
-    """Review ids in more than one row, with their rows and distinct versions."""
-    _, repeated, counts = split_by_repetition(reviews.select(*RAW_COLUMNS))
-    versions = repeated.dropDuplicates(RAW_COLUMNS).groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("n_versions")
-    )
-    return counts.join(versions, "review_id").select(
-        "review_id", F.col("_n_rows").alias("n_rows"), "n_versions"
-    )
+    """Review ids in more than one row, with their rows and distinct versions.
 
+    Rows are told apart by a digest, so no text is shuffled.
+    """
+    digest = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256).alias("digest")
+    versions = reviews.groupBy("review_id", digest).agg(F.count(F.lit(1)).alias("n"))
+    counts = versions.groupBy("review_id").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+    return counts.where("n_rows > 1")
 
-def latest_review_versions(reviews: DataFrame) -> DataFrame:
-    """One row per review id: the greatest by (ts, review_date, review_text), NULL lowest."""
-    single, repeated, _ = split_by_repetition(reviews.select(*RAW_COLUMNS))
-    ts = review_timestamp("review_date")
-    best = repeated.groupBy("review_id").agg(
-        F.max(
-            F.struct(
-                ts.alias("ts"),
-                F.col("review_date"),
-                F.col("review_text"),
-                F.col("user_id"),
-                F.col("business_id"),
-            )
-        ).alias("_best")
-    )
-    latest = best.select(
-        "review_id",
-        "_best.user_id",
-        "_best.business_id",
-        "_best.review_text",
-        "_best.review_date",
+
+def greatest_version(reviews: DataFrame) -> DataFrame:
+    """Per review id the row that is greatest by (ts, review_date, review_text), NULL lowest."""
+    version = F.struct(
+        review_timestamp("review_date").alias("ts"), "review_date", "review_text", "user_id", "business_id"
     )
-    return single.unionByName(latest)
+    best = reviews.groupBy("review_id").agg(F.max(version).alias("best"))
+    return best.select("review_id", *[f"best.{name}" for name in RAW_COLUMNS[1:]])
+
+
+def latest_review_versions(reviews: DataFrame, max_ids: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """One row per review id, its latest version."""
+    return on_repeated(reviews.select(*RAW_COLUMNS), greatest_version, max_ids)
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

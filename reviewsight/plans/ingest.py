@@ -28,16 +28,18 @@ from reviewsight.settings import committed_children, mark_committed, new_attempt
 def ingest_reviews(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the typed review table and its quarantine under ``out_dir``; return the typed table.
 
-    Each run writes a new folder ``out_dir/run=<time>-<tag>`` holding
+    Each run writes a new folder ``out_dir/run=<number>-<time>-<tag>`` holding
     ``reviews`` (Parquet, partitioned by ``year``) and ``quarantine`` (raw
     columns and ``reason``), then marks it committed.  Readers take the latest
     committed run, so a rerun replaces what they see and never appends to it;
     earlier runs stay untouched until their owner removes them.
     """
-    run = posixpath.join(out_dir, f"run={new_attempt_name()}")
+    number = len(committed_children(spark, out_dir, "run=")) + 1
+    run = posixpath.join(out_dir, f"run={number:08d}-{new_attempt_name()}")
     review_quarantine(raw).write.parquet(posixpath.join(run, "quarantine"))
     clean = clean_reviews(raw).withColumn("year", F.year("ts"))
-    clean.write.partitionBy("year").parquet(posixpath.join(run, "reviews"))
+    # Rows of one year meet in few tasks, so a year's folder gets few files.
+    clean.hint("rebalance", "year").write.partitionBy("year").parquet(posixpath.join(run, "reviews"))
     mark_committed(spark, run)
     return read_ingested(spark, out_dir)
 
@@ -79,14 +81,12 @@ def read_totals(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(latest).select("business_id", "n_reviews", "sentiment")
 
 
-def _applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
+def _applied_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``batch_id`` of every batch merged so far; the list is stored with each version."""
     versions = _versions(spark, table_dir)
     if not versions:
-        return set()
-    latest = posixpath.join(table_dir, versions[-1][1])
-    # The applied-batch list is stored with each version; it grows by one id per merge.
-    rows = spark.read.parquet(posixpath.join(latest, "_batches")).collect()
-    return {r["batch_id"] for r in rows}
+        return spark.createDataFrame([], "batch_id string")
+    return spark.read.parquet(posixpath.join(table_dir, versions[-1][1], "_batches"))
 
 
 def batch_totals(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def merge_sentiment_totals(
     A batch id already merged changes nothing.  The first merge creates the
     table.  Writers of one table must not run concurrently.
     """
-    if batch_id in _applied_batches(spark, table_dir):
+    applied = _applied_batches(spark, table_dir)
+    if not applied.where(F.col("batch_id") == batch_id).isEmpty():
         current = read_totals(spark, table_dir)
         assert current is not None
         return current
@@ -118,7 +119,6 @@ def merge_sentiment_totals(
     current = read_totals(spark, table_dir)
     if current is None:
         merged = incoming
-        applied: list[str] = []
     else:
         both = current.alias("c").join(incoming.alias("b"), "business_id", "full_outer")
         merged = both.select(
@@ -126,13 +126,12 @@ def merge_sentiment_totals(
             (F.coalesce("c.n_reviews", F.lit(0)) + F.coalesce("b.n_reviews", F.lit(0))).cast("bigint").alias("n_reviews"),
             (F.coalesce("c.sentiment", F.lit(0)) + F.coalesce("b.sentiment", F.lit(0))).cast("bigint").alias("sentiment"),
         )
-        applied = sorted(_applied_batches(spark, table_dir))
     next_version = (versions[-1][0] + 1) if versions else 1
     # A fresh folder per attempt: an unfinished earlier attempt is skipped, never removed.
     target = posixpath.join(table_dir, f"version={next_version:08d}-{new_attempt_name()}")
     merged.write.parquet(target)
-    # The batch list is tiny (one id per merge) and travels with the version it describes.
-    spark.createDataFrame([(b,) for b in applied + [batch_id]], "batch_id string").coalesce(1).write.parquet(
+    # The batch list, one id per merge, travels with the version it describes.
+    applied.union(spark.createDataFrame([(batch_id,)], "batch_id string")).coalesce(1).write.parquet(
         posixpath.join(target, "_batches")
     )
     mark_committed(spark, target)

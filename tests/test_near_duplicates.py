@@ -6,7 +6,7 @@ import base64
 from collections import defaultdict
 
 from reviewsight.operators.near_duplicates import near_duplicate_reviews
-from reviewsight.plans import from_tables as q
+from reviewsight.sources import tables as tb
 from tests import bruteforce as bf
 
 
@@ -35,8 +35,18 @@ def expected(reviews: list[dict]) -> dict:
 
 
 def test_all_near_copies_are_found(spark, data_dir):
-    got = {(r.review_id, r.user_id): r.n_users for r in q.near_duplicate_reviews(spark, data_dir).collect()}
-    want = expected(bf.rows(data_dir, "reviews"))
+    rows = bf.rows(data_dir, "reviews")
+    # Made-up copies of the first reviews by other users, each with one word in a place of its own replaced.
+    for n, row in enumerate(rows[:200]):
+        words = (bf.decode(row["review_text"]) or "").split(" ")
+        for user in range(n % 4):
+            words[(7 * user + n) % len(words)] = "changed"
+            text = base64.b64encode(" ".join(words).encode()).decode()
+            rows.append({**row, "review_id": f"{row['review_id']}-{user}", "user_id": f"copier-{user}", "review_text": text})
+    reviews = spark.createDataFrame(rows, tb.REVIEWS_SCHEMA)
+    got = {(r.review_id, r.user_id): r.n_users for r in near_duplicate_reviews(reviews).collect()}
+    want = expected(rows)
+    assert len(want) > 100
     assert all(n <= want.get(key, 0) for key, n in got.items())
     assert sum(got.values()) >= 0.95 * sum(want.values())
 
