@@ -152,14 +152,13 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, repeated as often as they are taken."""
-    chosen = selection(stored(sized_documents(docs), "mix-sizes"))
-    chosen = chosen.select(
-        F.struct("epochs", "last_key").alias("mix_choice"), F.col("source").alias("mix_source")
+    chosen = selection(stored(sized_documents(docs), "mix-sizes")).withColumnRenamed("source", "of")
+    # Packed rows can hold columns of any name.
+    rows = docs.select(
+        F.struct("*").alias("doc"), "source", sampling_key("doc_id", quality_weight("text")).alias("key")
     )
-    key = sampling_key("doc_id", quality_weight("text"))
-    times = F.col("mix_choice.epochs") + F.when(key <= F.col("mix_choice.last_key"), 1).otherwise(0)
     return (
-        docs.join(chosen, F.col("source").eqNullSafe(F.col("mix_source")))
-        .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(chosen, F.col("source").eqNullSafe(F.col("of")))
+        .select("doc", F.explode(F.array_repeat(F.lit(1), copies(F.col("key")))))
+        .select("doc.*")
     )
