@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text
 from reviewsight.operators.graph import node_degrees
-from reviewsight.operators.tokens import token_frequencies
+from reviewsight.operators.tokens import drop_stopword_rows, token_rows
 
 # HLL relative standard deviation: 1%, so a 5% bound is five deviations away.
 DISTINCT_RSD = 0.01
@@ -19,6 +19,8 @@ DISTINCT_RSD = 0.01
 SKETCH_LG_K = 14
 # Quantile sketch accuracy: rank error about 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
+# Words in a frequent-items sketch: counts are off by less than 0.05% of all occurrences.
+TRACKED_WORDS = 10_000
 
 
 def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -68,12 +70,15 @@ def approx_review_length_quantiles(
     )
 
 
-def approx_frequent_words(reviews: DataFrame, stopwords: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent non-stop tokens with their counts.
+def approx_frequent_words(
+    reviews: DataFrame, stopwords: DataFrame, k: int = 20, tracked: int = TRACKED_WORDS
+) -> DataFrame:
+    """The ``k`` most frequent non-stop tokens with estimated counts.
 
-    Counts are exact: a word-count aggregate folds per task before the
-    exchange, and the vocabulary, not the text volume, bounds the shuffle.
-    Exact counts satisfy any error bound a sketch would give.
+    Each task keeps a frequent-items sketch of at most ``tracked`` words, so
+    no word list is shuffled.  Counts are exact while there are fewer
+    different words than that.
     """
-    freq = token_frequencies(reviews, stopwords).select("word", "n_occurrences")
-    return freq.orderBy(F.col("n_occurrences").desc(), F.col("word").asc()).limit(k)
+    words = drop_stopword_rows(token_rows(reviews), stopwords)
+    top = words.agg(F.approx_top_k("word", k, tracked).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("n_occurrences"))

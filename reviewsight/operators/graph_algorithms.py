@@ -7,7 +7,8 @@ so lineage stays short and a lost executor only recomputes one round; their
 loops stop on a convergence figure computed by Spark (one number per round
 reaches the driver).  Edge tables that are joined every round are
 hash-partitioned by their join key once and reused, so a round shuffles only
-the per-node state, not the edges.
+the per-node state, not the edges.  The edges of a hub are cut into slices
+that lie in different partitions, and its state row goes to each of them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,39 @@ def reused(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# A user's edges are kept together up to this number; a user with more is cut into slices.
+SLICE_EDGES = 100_000
+
+
+def hub_slices(edges: DataFrame, key: str) -> DataFrame:
+    """``hub`` and ``slices`` of every user with more than ``SLICE_EDGES`` rows in ``edges``.
+
+    There is at most one such user per ``SLICE_EDGES`` edges.
+    """
+    slices = F.ceil(F.count(F.lit(1)) / SLICE_EDGES).cast("int")
+    counted = edges.groupBy(F.col(key).alias("hub")).agg(slices.alias("slices"))
+    return small_side(durable(counted.where("slices > 1")))
+
+
+def sliced(edges: DataFrame, key: str, other: str, hubs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``edges`` with their ``slice``, partitioned by ``key`` and slice and kept for all rounds.
+
+    A hub's edges are dealt over its slices by their ``other`` end, so no
+    partition has to hold all of them.
+    """
+    place = F.pmod(F.xxhash64(other), F.coalesce("slices", F.lit(1))).cast("int")
+    cut = edges.join(hubs, F.col(key) == F.col("hub"), "left").withColumn("slice", place).drop("hub", "slices")
+    return reused(cut.repartition(partitions, key, "slice") if partitions else cut.repartition(key, "slice"))
+
+
+def for_slices(state: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
+    """The rows of ``state``, once for each slice of their user."""
+    places = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
+    return (
+        state.join(hubs, F.col(key) == F.col("hub"), "left").withColumn("slice", F.explode(places)).drop("hub", "slices")
+    )
+
+
 def simple_edges(friendships: DataFrame) -> DataFrame:
     """The undirected simple graph: one ``(a, b)`` row per linked pair, ``a < b``."""
     pairs = friendships.where(F.col("src") != F.col("dst")).select(
@@ -242,9 +276,9 @@ def reviewer_pagerank(
     nodes = reused(all_nodes.repartition(parts, "node"))
     edges = friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = reused(
-        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).repartition(parts, "src")
-    )
+    hubs = hub_slices(edges, "src")
+    shares = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    weighted = sliced(shares, "src", "dst", hubs, parts)
     flagged = nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("_o")), "node", "left")
     ranks = durable(
         flagged.select("node", F.col("_o").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("pr"))
@@ -253,8 +287,8 @@ def reviewer_pagerank(
     base = (1.0 - damping) / n
     for step in count(1):
         contrib = (
-            ranks.select(F.col("node").alias("src"), "pr")
-            .join(weighted, "src")
+            for_slices(ranks.select(F.col("node").alias("src"), "pr"), "src", hubs)
+            .join(weighted, ["src", "slice"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("pr") * F.col("w")).alias("inflow"))
         )
@@ -287,12 +321,15 @@ def friendship_kcore(friendships: DataFrame) -> DataFrame:
     neighbour values per node; a node has at most as many distinct values as
     there are distinct degrees, about the square root of twice the edges.
     """
-    pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
+    both = neighbour_pairs(simple_edges(friendships))
+    hubs = hub_slices(both, "v")
+    pairs = sliced(both, "v", "u", hubs)
     core = durable(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")))
     for step in count(1):
         # Capping by the node's own value commutes with the h-index, so the
         # neighbour values are counted uncapped and the cap applied once.
-        nb = pairs.join(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v")
+        values = for_slices(core.select(F.col("u").alias("v"), F.col("core").alias("c")), "v", hubs)
+        nb = pairs.join(values, ["v", "slice"])
         hist = nb.groupBy("u", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("u").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
         at_least = hist.select("u", "c", F.sum("k").over(w).alias("ge"))
@@ -317,12 +354,14 @@ def hops_from(friendships: DataFrame, source: DataFrame) -> DataFrame:
     Each round joins the frontier to the edges (partitioned by source once)
     and keeps the ends not reached before.
     """
-    edges = reused(friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition("src"))
+    links = friendships.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    hubs = hub_slices(links, "src")
+    edges = sliced(links, "src", "dst", hubs)
     reached = frontier = durable(source.select("node").distinct().select("node", F.lit(0).alias("hops")))
     for step in count(1):
         nxt = (
-            frontier.select(F.col("node").alias("src"))
-            .join(edges, "src")
+            for_slices(frontier.select(F.col("node").alias("src")), "src", hubs)
+            .join(edges, ["src", "slice"])
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(reached, "node", "left_anti")
@@ -346,12 +385,13 @@ def friend_communities(friendships: DataFrame) -> DataFrame:
     graph, say).  Both show as labels equal to those of two rounds before;
     each node then gets the lesser of its last two labels.
     """
-    pairs = reused(neighbour_pairs(simple_edges(friendships)).repartition("v"))
+    both = neighbour_pairs(simple_edges(friendships))
+    hubs = hub_slices(both, "v")
+    pairs = sliced(both, "v", "u", hubs)
     labels = durable(graph_nodes(friendships).select("node", F.col("node").alias("label"), F.lit(None).cast("string").alias("before")))
     for step in count(1):
-        votes = pairs.join(labels.select(F.col("node").alias("v"), "label"), "v").groupBy("u", "label").agg(
-            F.count(F.lit(1)).alias("k")
-        )
+        said = for_slices(labels.select(F.col("node").alias("v"), "label"), "v", hubs)
+        votes = pairs.join(said, ["v", "slice"]).groupBy("u", "label").agg(F.count(F.lit(1)).alias("k"))
         best = votes.groupBy("u").agg(F.min(F.struct((-F.col("k")).alias("nk"), F.col("label"))).alias("b"))
         new = durable(
             labels.join(best.withColumnRenamed("u", "node"), "node", "left").select(

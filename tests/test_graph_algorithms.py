@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewsight.operators import graph_algorithms as GA
+from reviewsight.plans import from_tables
 from tests import bruteforce as bf
 
 
@@ -195,3 +197,35 @@ def test_long_chain_and_swinging_labels(spark):
     assert {r.core for r in GA.friendship_kcore(edges).collect()} == {1}
     pair = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
     assert {r.community for r in GA.friend_communities(pair).collect()} == {"a"}
+
+
+def test_hub_edges_are_spread_over_partitions(spark, monkeypatch):
+    """One user with half of all edges: no partition holds more than a small share, results stay the same."""
+    ring = [(f"r{i:03}", f"r{(i + 1) % 200:03}") for i in range(200)]
+    rows = ring + [("hub", f"r{i:03}") for i in range(200)]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    monkeypatch.setattr(GA, "SLICE_EDGES", 10)
+    hubs = GA.hub_slices(edges, "src")
+    assert [tuple(r) for r in hubs.collect()] == [("hub", 20)]
+    kept = GA.sliced(edges, "src", "dst", hubs, 32)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 0.15 * len(rows)
+    kept.unpersist()
+
+    nodes, adj = simple_graph(rows)
+    assert {r.node: r.core for r in GA.friendship_kcore(edges).collect()} == core_numbers(nodes, adj)
+    source = spark.createDataFrame([("hub",)], "node string")
+    assert {r.node: r.hops for r in GA.hops_from(edges, source).collect()} == {n: int(n != "hub") for n in nodes}
+    want = pagerank(rows)
+    ranks = {r.node: r.pagerank for r in GA.reviewer_pagerank(edges).collect()}
+    assert all(math.isclose(ranks[n], want[n], rel_tol=1e-4) for n in nodes)
+    communities = sorted(map(tuple, GA.friend_communities(edges).collect()))
+    monkeypatch.setattr(GA, "SLICE_EDGES", 100_000)
+    assert communities == sorted(map(tuple, GA.friend_communities(edges).collect()))
+
+
+def test_hops_start_at_the_most_active_reviewer(spark, sf001):
+    visits = Counter(r["user_id"] for r in bf.rows(sf001, "reviews"))
+    top = min(visits, key=lambda user: (-visits[user], user))
+    start = from_tables.hops_from_top_reviewer(spark, sf001).where("hops = 0").collect()
+    assert [r.node for r in start] == [top]
