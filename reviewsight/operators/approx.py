@@ -80,5 +80,5 @@ def approx_frequent_words(
     different words than that.
     """
     words = drop_stopword_rows(token_rows(reviews), stopwords)
-    top = words.agg(F.approx_top_k("word", k, tracked).alias("top"))
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("n_occurrences"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text, review_tokens
-from reviewsight.settings import durable, spread
+from reviewsight.settings import durable
 
 PHRASE_WORDS = 5
 MIN_PERCENT = 80
@@ -67,7 +67,7 @@ def near_duplicate_reviews(reviews: DataFrame) -> DataFrame:
     edited review counts by the version with the most other users.
     """
     # Unpacking one-element arrays keeps the optimizer from repeating the work inside for every later use.
-    tokenized = spread(reviews.select("review_id", "user_id", "review_text")).select(
+    tokenized = reviews.select(
         "review_id", "user_id", F.explode_outer(F.array(review_tokens(base64_text("review_text")))).alias("tokens")
     )
     rows = tokenized.select("review_id", "user_id", F.explode_outer(F.array(phrase_hashes("tokens"))).alias("phrases"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text, review_tokens
-from reviewsight.settings import small_side, spread
+from reviewsight.settings import small_side
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
@@ -59,11 +59,11 @@ def token_rows(reviews: DataFrame, keys: list[str] | None = None, outer: bool =
     whose ``pos`` and ``word`` are NULL, so review-level counts stay whole.
     """
     keys = keys or ["review_id", "business_id"]
-    with_tokens = spread(reviews.select(*keys, "review_text")).select(
+    with_tokens = reviews.select(
         *keys, review_tokens(base64_text("review_text")).alias("tokens")
     )
     # The outer form keeps the optimizer from inferring a size() filter on the
-    # token list, which it would evaluate a second time below the spread.
+    # token list, which it would evaluate a second time in the scan.
     rows = with_tokens.select(*keys, F.posexplode_outer("tokens").alias("pos", "word"))
     return rows if outer else rows.where(F.col("word").isNotNull())
 
@@ -85,7 +85,7 @@ def remove_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     The stop words, a short fixed list, reach every row as one array, so no
     token is shuffled.
     """
-    tokenized = spread(reviews.select("review_id", "business_id", "review_text")).select(
+    tokenized = reviews.select(
         "review_id", "business_id", review_tokens(base64_text("review_text")).alias("tokens")
     )
     stop = stopword_set(stopwords).agg(F.collect_set("word")).scalar()
@@ -119,7 +119,7 @@ def token_frequencies(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     needs no per-review shuffle; the partial aggregate folds both before the
     exchange on ``word``.
     """
-    tokenized = spread(reviews.select("review_text")).select(
+    tokenized = reviews.select(
         review_tokens(base64_text("review_text")).alias("t")
     )
     listed = tokenized.select(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reviewsight.functions.text import base64_text, review_tokens
 from reviewsight.operators.tokens import stopword_set
-from reviewsight.settings import durable, small_side, spread
+from reviewsight.settings import durable, small_side
 
 
 def review_words(reviews: DataFrame, ignored: DataFrame) -> DataFrame:
     """``business_id`` and ``word``, once per review row and distinct token that ``ignored`` does not list."""
-    tokenized = spread(reviews.select("business_id", "review_text")).select(
+    tokenized = reviews.select(
         "business_id", F.array_distinct(review_tokens(base64_text("review_text"))).alias("words")
     )
     # The outer form keeps the optimizer from tokenising a second time for a size() filter.

@@ -32,7 +32,7 @@ from reviewsight.sources.delimited import load_lexicon, load_stopwords
 
 
 def _rls(spark: SparkSession, data_dir: str):
-    return tb.reviews(spark, data_dir), tb.lexicon(spark, data_dir), tb.stopwords(spark, data_dir)
+    return tb.review_texts(spark, data_dir), tb.lexicon(spark, data_dir), tb.stopwords(spark, data_dir)
 
 
 # Preparation and tokens ----------------------------------------------------
@@ -59,15 +59,15 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.remove_stopwords(tb.reviews(spark, data_dir), tb.stopwords(spark, data_dir))
+    return T.remove_stopwords(tb.review_texts(spark, data_dir), tb.stopwords(spark, data_dir))
 
 
 def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.explode_tokens(tb.reviews(spark, data_dir))
+    return T.explode_tokens(tb.review_texts(spark, data_dir))
 
 
 def drop_stopword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.drop_stopword_rows(T.explode_tokens(tb.reviews(spark, data_dir)), tb.stopwords(spark, data_dir))
+    return T.drop_stopword_rows(T.explode_tokens(tb.review_texts(spark, data_dir)), tb.stopwords(spark, data_dir))
 
 
 def match_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def score_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.token_frequencies(tb.reviews(spark, data_dir), tb.stopwords(spark, data_dir))
+    return T.token_frequencies(tb.review_texts(spark, data_dir), tb.stopwords(spark, data_dir))
 
 
 # Sentiment ------------------------------------------------------------------
@@ -160,11 +160,11 @@ def distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_review_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_review_length(tb.reviews(spark, data_dir))
+    return R.avg_review_length(tb.review_texts(spark, data_dir))
 
 
 def avg_review_length_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_review_length(tb.reviews(spark, data_dir), compat=True)
+    return R.avg_review_length(tb.review_texts(spark, data_dir), compat=True)
 
 
 def reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +184,11 @@ def review_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviewer_profile(tb.reviews(spark, data_dir))
+    return R.reviewer_profile(tb.review_texts(spark, data_dir))
 
 
 def reviewer_profile_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviewer_profile(tb.reviews(spark, data_dir), compat=True)
+    return R.reviewer_profile(tb.review_texts(spark, data_dir), compat=True)
 
 
 def avg_reviews_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,11 +200,11 @@ def avg_reviews_per_user_compat(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def activity_length_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.activity_length_correlation(tb.reviews(spark, data_dir))
+    return R.activity_length_correlation(tb.review_texts(spark, data_dir))
 
 
 def activity_length_correlation_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.activity_length_correlation(tb.reviews(spark, data_dir), compat=True)
+    return R.activity_length_correlation(tb.review_texts(spark, data_dir), compat=True)
 
 
 def top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def local_competition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinctive_business_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.distinctive_business_words(tb.reviews(spark, data_dir), tb.stopwords(spark, data_dir), 10)
+    return W.distinctive_business_words(tb.review_texts(spark, data_dir), tb.stopwords(spark, data_dir), 10)
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.near_duplicate_reviews(tb.reviews(spark, data_dir))
+    return N.near_duplicate_reviews(tb.review_texts(spark, data_dir))
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,11 +342,11 @@ def approx_median_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_review_length_quantiles(tb.reviews(spark, data_dir))
+    return A.approx_review_length_quantiles(tb.review_texts(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_frequent_words(tb.reviews(spark, data_dir), tb.stopwords(spark, data_dir), 20)
+    return A.approx_frequent_words(tb.review_texts(spark, data_dir), tb.stopwords(spark, data_dir), 20)
 
 
 # Sources and sinks ------------------------------------------------------------

@@ -64,7 +64,7 @@ def review_figures(reviews: DataFrame) -> DataFrame:
     from reviewsight.functions.text import base64_text
     from reviewsight.functions.time import review_timestamp
 
-    typed = spread(reviews.select("user_id", "review_text", "review_date")).select(
+    typed = reviews.select(
         "user_id",
         F.length(base64_text("review_text")).alias("n_chars"),
         review_timestamp("review_date").alias("ts"),
@@ -113,7 +113,7 @@ def review_statistics_job(
     alongside the one-row result.
     """
     reviews = read_input(spark, reviews_path, "reviews", fmt)
-    figures = review_figures(reviews)
+    figures = review_figures(spread(reviews))
     reports = {"reviews_per_year": R.reviews_per_year(reviews), "top_businesses": R.top_businesses(reviews, 10)}
     if verbose:
         show("review figures", figures)
@@ -200,7 +200,7 @@ def statistics_report_job(
     per_year = R.reviews_per_year(reviews)
     centroids = B.postal_centroids(businesses)
     cities = B.avg_rating_by_city(businesses)
-    figures = review_figures(reviews)
+    figures = review_figures(spread(reviews))
     degree = degree_figures(edges)
 
     def unpivot(df: DataFrame, section: str) -> DataFrame:
@@ -333,7 +333,7 @@ def sentiment_ranking_job(
     Businesses whose reviews match nothing stay in the ranking with 0.  The
     word lists are validated (a lexicon word with two scores fails the job).
     """
-    reviews = read_input(spark, reviews_path, "reviews", fmt)
+    reviews = spread(read_input(spark, reviews_path, "reviews", fmt))
     lexicon, stop = _word_lists(spark, lexicon_path, stopwords_path, fmt)
     scores = S.business_sentiment(reviews, lexicon, stop)
     return _ranking_job(spark, scores, output_path, overwrite, verbose)
@@ -351,7 +351,7 @@ def matched_sentiment_ranking_job(
 ) -> JobResult:
     """As :func:`sentiment_ranking_job`, over matched words only: businesses
     without a scoring word are absent."""
-    reviews = read_input(spark, reviews_path, "reviews", fmt)
+    reviews = spread(read_input(spark, reviews_path, "reviews", fmt))
     lexicon, stop = _word_lists(spark, lexicon_path, stopwords_path, fmt)
     scores = S.business_sentiment_matched(reviews, lexicon, stop)
     return _ranking_job(spark, scores, output_path, overwrite, verbose)

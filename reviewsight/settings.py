@@ -75,21 +75,18 @@ def small_side(
     return F.broadcast(df) if fits_broadcast(checked, max_rows) else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan over all cores before CPU-heavy per-row work.
 
     A scan yields one task per file split; a few large, unsplittable files
-    would leave most cores idle while texts are decoded and tokenised.  When
-    the input has fewer partitions than the default parallelism, rows are
-    dealt round-robin to that many partitions; otherwise ``df`` is returned
-    unchanged, so large inputs pay nothing.
+    would leave most cores idle while texts are decoded and tokenised.  A scan
+    with fewer partitions than the default parallelism is dealt round-robin
+    to that many; others are returned unchanged.  Asking for the partitions
+    of anything but a bare scan would run its shuffles, so this belongs where
+    a table is read.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= target else scan.repartition(target)
 
 
 def durable(df: DataFrame) -> DataFrame:

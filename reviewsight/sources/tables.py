@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from reviewsight.settings import spread
+
 REVIEWS_SCHEMA = StructType(
     [
         StructField("review_id", StringType()),
@@ -78,6 +80,11 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews for jobs that decode every text, dealt over all cores if the files have few splits."""
+    return spread(reviews(spark, data_dir))
+
+
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "businesses")
 

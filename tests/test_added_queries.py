@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from reviewsight.operators import reviews as R
 from reviewsight.plans import from_tables as q
@@ -60,3 +60,25 @@ def test_category_label_sentiment(spark, data_dir):
             acc[2] += per_b[b["business_id"]][1] if b["business_id"] in per_b else 0
     got = {r.label: [r.n_businesses, r.n_reviews, r.sentiment] for r in q.category_label_sentiment(spark, data_dir).collect()}
     assert got == dict(want)
+
+
+def test_preview_shows_the_first_reviews(spark, data_dir):
+    def place(review):
+        return review["review_id"], review["review_date"] is not None, review["review_date"] or ""
+
+    first = sorted(map(place, bf.rows(data_dir, "reviews")))[:20]
+    assert [place(r) for r in q.preview(spark, data_dir).collect()] == first
+
+
+def test_approximate_median_degree_lies_in_the_middle(spark, data_dir):
+    """The estimate's rank is within 1% of the middle of all users' degrees."""
+    edges = bf.rows(data_dir, "friendships")
+    users = {user for edge in edges for user in edge.values() if user is not None}
+    got = {r.direction: r.median_degree for r in q.approx_median_degree(spark, data_dir).collect()}
+    assert set(got) == {"out", "in"}
+    for direction, end in (("out", "src"), ("in", "dst")):
+        degree = Counter(edge[end] for edge in edges)
+        degrees = [degree[user] for user in users]
+        below = sum(d < got[direction] for d in degrees)
+        up_to = sum(d <= got[direction] for d in degrees)
+        assert below <= 0.51 * len(degrees) and up_to >= 0.49 * len(degrees)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reviewsight import settings
+from reviewsight.operators.tokens import explode_tokens
 
 
 def test_small_side_falls_back_to_shuffle(spark):
@@ -30,6 +31,20 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert sorted(r.id for r in settings.spread(narrow).collect()) == list(range(100))
 
 
+def test_building_a_text_query_runs_nothing(spark):
+    """Reviews may come from any query, whose shuffles only run when a result is asked for."""
+    # A made-up review, twice.
+    rows = [("r1", "b1", "Z29vZCBmb29k")] * 2
+    reviews = spark.createDataFrame(rows, "review_id string, business_id string, review_text string").distinct()
+    spark.sparkContext.setJobGroup("build", "build a query")
+    try:
+        words = explode_tokens(reviews)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("build")
+        assert sorted(r.word for r in words.collect()) == ["food", "good"]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_cluster_settings_scale_partitions():
     small = settings.cluster_settings(total_cores=8, input_bytes=1 << 20)
     big = settings.cluster_settings(total_cores=8000, input_bytes=100 << 40)
