@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def contracted(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The components, from tables in ``scratch``."""
-    known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
+    # Stored first: edges computed anew for each direction may differ, and a one-way edge gets lost.
+    known = scratch.keep(edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b"))
     graph = scratch.keep(known.union(known.select("b", "a")).distinct())
     pointers = []
     for turn in count():

@@ -99,7 +99,7 @@ def candidate_edges(entries: DataFrame) -> DataFrame:
         rare.select("doc_id", "key")
         .join(sketches, "doc_id")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("found"))
         .select("found")
     )
     combined = stored(
@@ -135,11 +135,15 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def verified_edges(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A function that links similar documents within each family of a group."""
+    """A function that links similar documents within each family of a group.
+
+    Each is linked to the smallest id it reaches, in whatever order the rows
+    arrive, so a task that runs again gives the same edges.
+    """
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         edges = []
-        for _, family in group.groupby("family"):
+        for _, family in group.sort_values("doc_id").groupby("family"):
             ids = family.doc_id.to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in family.shingles]
             least = linked_groups(similar_pairs(sets, percent))

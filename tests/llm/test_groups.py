@@ -6,11 +6,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reviewsight.llm.components import connected_components
 from reviewsight.llm.embedding_dedup import near_duplicate_vectors
-from reviewsight.llm.jaccard_join import similar_documents, without_near_duplicates
+from reviewsight.llm.jaccard_join import shingle_set, similar_documents, verified_edges, without_near_duplicates
 from reviewsight.llm.repeated_phrases import WINDOW, without_repeated_phrases
 
 
@@ -65,6 +66,28 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_of_edges_that_vary_between_readings(spark):
+    """Each reading links the ten nodes of a group to another one of them."""
+
+    def stars(batches):
+        pick = random.SystemRandom()
+        for batch in batches:
+            for first in batch.id * 10:
+                centre = first + pick.randrange(10)
+                yield pd.DataFrame([(n, centre) for n in range(first, first + 10) if n != centre], columns=["a", "b"])
+
+    rows = connected_components(spark.range(100).mapInPandas(stars, "a long, b long")).collect()
+    assert {r.node: r.component for r in rows} == {n: n - n % 10 for n in range(1000)}
+
+
+def test_links_do_not_depend_on_row_order():
+    shingles = shingle_set("one text that three documents have", 4).tobytes()
+    group = pd.DataFrame({"doc_id": [5, 3, 9], "family": 3, "shingles": [shingles] * 3})
+    for order in ([0, 1, 2], [1, 2, 0], [2, 0, 1]):
+        edges = verified_edges(80)(group.iloc[order])
+        assert set(edges.itertuples(index=False, name=None)) == {(5, 3), (9, 3)}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_similar_documents(docs, size, percent):
     sets = {}
