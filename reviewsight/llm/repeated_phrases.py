@@ -12,6 +12,8 @@ also starts in a document with a smaller id.
 3. Passages are dealt into shards by anchor.  Each shard confirms its
    recurring windows, compiles them into an Aho-Corasick automaton over word
    numbers, and streams all its passages through it to find every occurrence.
+   An anchor with more passages than a shard should hold is not dealt to one:
+   its windows are grouped by their digests, over as many tasks as they need.
 4. The places found go back to the documents by id.
 """
 
@@ -24,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from reviewsight.llm.hashing import window_hashes, word_hashes
 from reviewsight.llm.storage import Scratch, stored
@@ -105,6 +108,12 @@ def locate(shard: pd.DataFrame) -> pd.DataFrame:
     return found.assign(at=np.array(at, int), length=np.array(length, int), first=np.array(first, int))
 
 
+def window_digests(passage: str) -> list[bytes]:
+    """A digest of each window of a passage, in order."""
+    words = word_bytes(passage)
+    return [xxh3_128_digest(b" ".join(words[i : i + WINDOW])) for i in range(len(words) - WINDOW + 1)]
+
+
 def kept_words(value: dict) -> tuple[int, int, str]:
     """Number of words, number removed, and the words left, for windows starting at ``value["starts"]``."""
     words = word_bytes(value["text"])
@@ -130,6 +139,21 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
         return stored(of_document, "phrases-shared")
 
 
+def locate_crowded(different: DataFrame, scratch: Scratch) -> DataFrame:
+    """What ``locate`` finds, for anchors with any number of passages."""
+    digests = text_function(lambda: window_digests, "array<binary>")
+    windows = scratch.keep(
+        different.select("anchor", "digest", "first", "documents", F.posexplode(digests(F.col("passage"))).alias("at", "window"))
+    )
+    recurring = windows.groupBy("window").agg(F.min("first").alias("first"), F.sum("documents").alias("documents"))
+    recurring = scratch.keep(recurring.where("documents > 1").select("window", "first"))
+    return (
+        windows.select("anchor", "digest", "at", "window")
+        .join(recurring, "window")
+        .select("anchor", "digest", "at", F.lit(WINDOW).alias("length"), "first")
+    )
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``starts``, the windows of a document that an earlier one has too."""
     cut = on_text_and("shared", "array<long>", passages, "array<struct<anchor long, start int, passage string>>")
@@ -142,11 +166,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             )
         )
         shards = max(different.count() // SHARD_PASSAGES, 1)
-        places = scratch.keep(
-            different.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
-                locate, "anchor long, digest long, at int, length int, first long"
-            )
+        crowded = scratch.keep(
+            different.groupBy("anchor").count().where(F.col("count") > SHARD_PASSAGES).select("anchor")
+        )
+        places = (
+            different.join(crowded, "anchor", "left_anti")
+            .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+            .applyInPandas(locate, "anchor long, digest long, at int, length int, first long")
         )
+        if not crowded.isEmpty():
+            places = places.union(locate_crowded(different.join(crowded, "anchor", "left_semi"), scratch))
+        places = scratch.keep(places)
         at = F.col("start") + F.col("at")
         repeated = (
             cut_out.select("doc_id", "anchor", "start", "digest")

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reviewsight.llm import repeated_phrases
 from reviewsight.llm.components import connected_components
 from reviewsight.llm.embedding_dedup import near_duplicate_vectors
 from reviewsight.llm.jaccard_join import shingle_set, similar_documents, verified_edges, without_near_duplicates
@@ -116,7 +117,7 @@ def test_similar_documents_of_empty_table(docs):
     assert without_repeated_phrases(docs.limit(0)).count() == 0
 
 
-def test_repeated_phrases(docs):
+def check_repeated_phrases(docs):
     texts = {r.doc_id: (r.text or "").split() for r in docs.collect()}
     first = {}
     for doc in sorted(texts):
@@ -136,6 +137,27 @@ def test_repeated_phrases(docs):
         assert row.kept == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+def test_repeated_phrases(docs):
+    check_repeated_phrases(docs)
+
+
+def test_phrase_in_many_surroundings(spark, monkeypatch):
+    """No task gets more passages around one phrase than a shard should hold."""
+    bound, locate = 20, repeated_phrases.locate
+
+    def bounded(shard):
+        assert shard.anchor.value_counts().max() <= bound
+        return locate(shard)
+
+    monkeypatch.setattr(repeated_phrases, "SHARD_PASSAGES", bound)
+    monkeypatch.setattr(repeated_phrases, "locate", bounded)
+    pick = random.Random(4)
+    phrase = [f"p{i}" for i in range(11)]
+    texts = [[*pick.choices("abc", k=14), *phrase, *pick.choices("de", k=14)] for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    check_repeated_phrases(docs)
+
+
 def test_near_duplicate_vectors(spark):
     make = np.random.default_rng(5)
     centres = make.normal(size=(60, 64))
