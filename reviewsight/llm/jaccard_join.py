@@ -209,6 +209,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id."""
+    """``docs`` with one document of each component, the one with the smallest id.
+
+    Of rows with the same id and text, one is left.
+    """
     groups = similar_documents(docs, size, percent)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti")
+    left = docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti")
+    return left.dropDuplicates(["doc_id", "text"])

@@ -58,6 +58,11 @@ def test_clashing_names(spark, name):
         assert found.columns == wide.columns
 
 
+def test_repeated_row_is_left_once(spark):
+    kept = jaccard_join.without_near_duplicates(documents(spark))
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("name", [*STAGES, *OTHERS])
 def test_empty_table(spark, name):
     assert (STAGES | OTHERS)[name](documents(spark).where("false")).count() == 0
