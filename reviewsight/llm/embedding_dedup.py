@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: spherical k-means cells, compared inside by blocked cosine products.
 
 A vector belongs to the cell of its nearest centroid and also visits earlier
-cells whose centroid is almost as near, so that pairs on both sides of a
+cells whose centroid is almost as near, so that all pairs on both sides of a
 border meet.  A pair counts only in the earlier of its two home cells.
 Cells are split into blocks, and every pair of blocks is one matrix product.
 """
@@ -9,7 +9,7 @@ Cells are split into blocks, and every pair of blocks is one matrix product.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import isqrt
+from math import isqrt, sqrt
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,9 @@ MIN_COSINE = 0.98
 #: Centroids are fitted on at most so many vectors.
 SAMPLE_ROWS = 20_000
 ITERATIONS = 10
-#: How much nearer to the home centroid a vector may be than to another whose cell it still visits.
-#: Two vectors of cosine 0.98 are 0.2 apart; their distance along the line between two centroids,
-#: whose length is near 1.3, has a standard deviation of 0.03 in 64 dimensions.
-SLACK = 0.12
+#: The largest distance of two linked unit vectors.  Times the distance of two centroids, it bounds how
+#: much nearer a vector is to its own than to the other, if it has a link across their border.
+REACH = sqrt(2 - 2 * MIN_COSINE) + 1e-9
 BLOCK = 1_024
 
 
@@ -49,6 +48,7 @@ def spherical_k_means(vectors: np.ndarray, cells: int) -> np.ndarray:
 
 def cell_visits(centroids: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Rows of vectors with their home cell, once for each cell they are compared in."""
+    slack = REACH * np.sqrt(np.maximum(2 - 2 * unit_rows(centroids) @ unit_rows(centroids).T, 0)) + 1e-9
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,7 +59,7 @@ def cell_visits(centroids: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Ite
                 if length == centroids.shape[1]:
                     near = vectors @ centroids.T
                     home = near.argmax(axis=1)
-                    close = near >= near.max(axis=1, keepdims=True) - SLACK
+                    close = near >= near.max(axis=1, keepdims=True) - slack[home]
                     row, cell = np.nonzero(close & (np.arange(len(centroids)) <= home[:, None]))
                 else:
                     home = np.full(len(part), 0)

@@ -158,6 +158,15 @@ def test_phrase_in_many_surroundings(spark, monkeypatch):
     check_repeated_phrases(docs)
 
 
+def test_vectors_across_cell_borders(spark):
+    """In three dimensions many close pairs lie on both sides of a border."""
+    vectors = np.random.default_rng(6).normal(size=(1_000, 3))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    assert [found[i] for i in range(1_000)] == ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 def test_near_duplicate_vectors(spark):
     make = np.random.default_rng(5)
     centres = make.normal(size=(60, 64))
