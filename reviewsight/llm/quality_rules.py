@@ -9,6 +9,7 @@ most per second first.
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable
@@ -22,6 +23,8 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 REPORT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -59,9 +62,14 @@ def mostly_capitals(text: str, words: list[bytes]) -> bool:
 
 
 def odd_word_lengths(text: str, words: list[bytes]) -> bool:
-    """The mean word has fewer than 2 or more than 25 bytes."""
+    """The mean word has fewer than 2 or more than 25 bytes.
+
+    The upper limit does not hold for texts mostly in scripts without spaces between words.
+    """
     total = sum(map(len, words))
-    return not 2 * len(words) <= total <= 25 * len(words)
+    if total > 25 * len(words):
+        return 2 * len(UNSPACED.findall(text)) <= len(text) - sum(map(text.count, SPACES))
+    return total < 2 * len(words)
 
 
 def mostly_repeated_lines(text: str, words: list[bytes]) -> bool:
