@@ -27,6 +27,7 @@ RULES = (
 
 CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REDIRECT = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)"
+AMPERSAND = r"(?i)&(?:amp|#0*38|#x0*26);"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -78,7 +79,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     links = [
         pages.where(F.lower("html").contains(word)).select(
             address(F.col("url")).alias("a"),
-            address(absolute(F.regexp_extract("html", pattern, 1), F.col("url"))).alias("b"),
+            address(absolute(F.regexp_replace(F.regexp_extract("html", pattern, 1), AMPERSAND, "&"), F.col("url"))).alias("b"),
         )
         for word, pattern in (("canonical", CANONICAL), ("refresh", REDIRECT))
     ]
