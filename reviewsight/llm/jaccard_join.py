@@ -1,4 +1,6 @@
-"""Documents whose sets of word shingles nearly coincide, joined exactly by Jaccard similarity.
+"""Documents whose sets of word shingles nearly coincide, joined by Jaccard similarity.
+
+Candidates are found with high probability, and then compared exactly.
 
 Shingles are ordered by hash.  Two sets of the required similarity share a
 shingle among the first few of each (the prefix), so only prefixes are
