@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.llm import (
     bpe,
+    collocations,
     embedding_dedup,
     jaccard_join,
     mixing,
@@ -22,20 +23,24 @@ from reviewsight.llm import (
     quality_rules,
     repeated_phrases,
     secrets,
+    sentence_pieces,
+    token_alignment,
     toxicity,
     url_filter,
 )
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
-def vocabulary_path() -> str:
-    """The vocabulary file in the folder named by the environment variable ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder named by the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sha256(text: Column) -> Column:
@@ -125,3 +130,44 @@ def phrase_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each text that lie in passages of earlier documents, and the digest of what is left."""
     left = repeated_phrases.without_repeated_phrases(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece token count of each text, with digests of its ids and of the decoded text."""
+    path = vocabulary_path(PIECE_MODEL)
+    _, decode = sentence_pieces.codec(spark, path)
+    encoded = sentence_pieces.encode_documents(table(spark, data_dir, "documents"), path)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256(sentence_pieces.id_list(F.col("ids"))).alias("ids_sha256"),
+        sha256(decode(F.col("ids"))).alias("decoded_sha256"),
+    )
+
+
+def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of aligned tokens of two vocabularies in each text, and how usual their links are."""
+    groups = token_alignment.token_groups(spark, vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_MODEL))
+    docs = table(spark, data_dir, "documents").select("doc_id", groups(F.col("text")).alias("groups"))
+
+    def tokens(side: str) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
+
+    def written(group: Column) -> Column:
+        return F.concat_ws("|", *[F.array_join(group[side].cast("array<string>"), ",") for side in ("a", "b")])
+
+    listed = F.array_join(F.transform("groups", written), ";")
+    aligned = docs.select(
+        "doc_id",
+        tokens("a").alias("n_a"),
+        tokens("b").alias("n_b"),
+        F.size("groups").cast("long").alias("n_groups"),
+        F.when(F.size("groups") > 0, sha256(listed)).otherwise("").alias("groups_sha256"),
+        "groups",
+    )
+    return token_alignment.link_counts(aligned)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

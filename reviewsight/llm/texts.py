@@ -1,6 +1,7 @@
 """Column functions over whole texts, written as one Python function per text.
 
-``text_function`` wraps such a function as an Arrow UDF.  Texts are unpacked
+``text_function`` wraps such a function as an Arrow UDF; ``slice_function`` takes
+one for a few hundred texts at once.  Texts are unpacked
 and results handed back a few hundred at a time, so a batch of long texts
 never exists twice in a Python worker's memory.
 """
@@ -40,6 +41,16 @@ def text_function(make: Callable[[], Callable], returns: str) -> Callable[[Colum
     (null arrives as None).  For a struct type the function returns a tuple
     in the order of the fields.
     """
+
+    def each() -> Callable[[list], list]:
+        apply = make()
+        return lambda texts: [apply(text) for text in texts]
+
+    return slice_function(each, returns)
+
+
+def slice_function(make: Callable[[], Callable[[list], list]], returns: str) -> Callable[[Column], Column]:
+    """Like ``text_function``, for functions that take a list of texts and return a list of results."""
     kind: DataType = _parse_datatype_string(returns)
     arrow = to_arrow_type(kind)
     names = kind.fieldNames() if hasattr(kind, "fieldNames") else None
@@ -57,7 +68,7 @@ def text_function(make: Callable[[], Callable], returns: str) -> Callable[[Colum
         apply = make()
         for batch in batches:
             for start in range(0, max(len(batch), 1), SLICE_ROWS):
-                yield values([apply(text) for text in batch.slice(start, SLICE_ROWS).to_pylist()])
+                yield values(apply(batch.slice(start, SLICE_ROWS).to_pylist()))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, kind)
