@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewsight.llm.storage import Scratch, stored
+from reviewsight.settings import small_side
 
 #: Characters that end a piece; no phrase crosses them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -130,8 +131,9 @@ def lengthened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``words`` and ``f`` of all phrases found ``least`` times; ``lang`` and ``n``, the number of words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = scratch.keep(texts.mapInArrow(word_blocks, from_arrow_schema(WORDS)))
-    totals = relation.select(F.explode("phrases").alias("p")).groupBy("p.lang").agg(F.sum("p.n").alias("n"))
+    used = Scratch(docs.sparkSession, "collocation-words")
+    relation = used.keep(texts.mapInArrow(word_blocks, from_arrow_schema(WORDS)))
+    totals = scratch.keep(relation.select(F.explode("phrases").alias("p")).groupBy("p.lang").agg(F.sum("p.n").alias("n")))
     lengths = []
     for size in range(1, longest + 1):
         phrases = relation.select("block", F.posexplode("phrases").alias("number", "p")).select("block", "number", "p.*")
@@ -146,9 +148,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
             named = frequent.join(left, "first").join(right, "second")
             lengths.append(scratch.keep(named.select("id", "lang", F.concat("start", F.array("last")).alias("words"), "f")))
         if size < longest:
-            known = phrases.join(frequent.select("id", *key), key).groupBy("block")
+            known = phrases.join(small_side(frequent.select("id", *key)), key).groupBy("block")
             known = known.agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
-            relation = scratch.keep(relation.select("block", "starts").join(known, "block").mapInArrow(lengthened, from_arrow_schema(LONGER)))
+            joined = relation.select("block", "starts").join(known, "block")
+            longer = Scratch(docs.sparkSession, "collocation-phrases")
+            with used:
+                relation = longer.keep(joined.mapInArrow(lengthened, from_arrow_schema(LONGER)))
+            used = longer
     every = lengths[0]
     for longer in lengths[1:]:
         every = every.union(longer)
