@@ -7,6 +7,7 @@ digests, which makes results easy to compare between runs and systems.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 
@@ -145,27 +146,16 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of aligned tokens of two vocabularies in each text, and how usual their links are."""
-    groups = token_alignment.token_groups(spark, vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_MODEL))
-    docs = table(spark, data_dir, "documents").select("doc_id", groups(F.col("text")).alias("groups"))
+def group_digest(found: token_alignment.Alignment) -> str:
+    """SHA-256 of the written groups; empty without groups."""
+    return hashlib.sha256(token_alignment.written_groups(found).encode()).hexdigest() if len(found.a) else ""
 
-    def tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
 
-    def written(group: Column) -> Column:
-        return F.concat_ws("|", *[F.array_join(group[side].cast("array<string>"), ",") for side in ("a", "b")])
-
-    listed = F.array_join(F.transform("groups", written), ";")
-    aligned = docs.select(
-        "doc_id",
-        tokens("a").alias("n_a"),
-        tokens("b").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.when(F.size("groups") > 0, sha256(listed)).otherwise("").alias("groups_sha256"),
-        "groups",
-    )
-    return token_alignment.link_counts(aligned)
+def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of aligned tokens of two vocabularies in each text, and how usual their links are."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    paths = vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_MODEL)
+    return token_alignment.link_counts(docs, *paths, group_digest).withColumnRenamed("groups", "groups_sha256")
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
