@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsight.operators import approx as A
+from reviewsight.operators import change_points, clusters, nearest
 from reviewsight.operators import businesses as B
 from reviewsight.operators import competition as C
 from reviewsight.operators import graph as G
@@ -246,6 +247,18 @@ def local_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.local_competition(tb.businesses(spark, data_dir))
 
 
+def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest.nearest_businesses(tb.businesses(spark, data_dir))
+
+
+def business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.business_clusters(tb.businesses(spark, data_dir))
+
+
+def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_points.sentiment_change_points(*_rls(spark, data_dir))
+
+
 def distinctive_business_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.distinctive_business_words(tb.review_texts(spark, data_dir), tb.stopwords(spark, data_dir), 10)
 
@@ -456,6 +469,10 @@ def matched_sentiment_ranking_job(spark: SparkSession, data_dir: str) -> DataFra
     ).result
 
 
+def business_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.business_recommendation_job(spark, tb.table_path(data_dir, "reviews")).result
+
+
 # Graph algorithms ---------------------------------------------------------------
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from reviewsight.operators import businesses as B
 from reviewsight.operators import graph as G
+from reviewsight.operators import recommendations as V
 from reviewsight.operators import reviews as R
 from reviewsight.operators import sentiment as S
 from reviewsight.operators.tokens import stopword_set
-from reviewsight.settings import spread
+from reviewsight.settings import durable, spread
 from reviewsight.sources import sinks
 from reviewsight.sources.delimited import load_lexicon, scan_named, scan_positional
 from reviewsight.sources.tables import FRIENDSHIPS_SCHEMA, REVIEWS_SCHEMA, SCHEMAS
@@ -357,6 +358,33 @@ def matched_sentiment_ranking_job(
     return _ranking_job(spark, scores, output_path, overwrite, verbose)
 
 
+def business_recommendation_job(
+    spark: SparkSession, reviews_path: str, fmt: str = "parquet", k: int = 10, verbose: bool = True
+) -> JobResult:
+    """Recommend ``k`` new businesses to every reviewer and check them against visits held back.
+
+    The latest visit of each reviewer is held out and never learned from.  The
+    report ``hits`` says how many reviewers were offered the place they went to
+    next, beside the figure of offering everyone the most visited businesses.
+    """
+    visits = durable(V.first_visits(read_input(spark, reviews_path, "reviews", fmt)))
+    held_out = durable(V.latest_visits(visits))
+    known = durable(visits.join(held_out, ["user_id", "business_id"], "left_anti"))
+    recommended = durable(V.recommend(known, k))
+    n = held_out.count()
+    rows = [
+        (name, found, n, found / n if n else None)
+        for name, found in (
+            ("recommended", V.hits(recommended, held_out)),
+            ("most visited", V.hits(V.recommend(known, k, hashes=0), held_out)),
+        )
+    ]
+    quality = spark.createDataFrame(rows, "list string, hits bigint, held_out bigint, hit_rate double")
+    if verbose:
+        show("Held-out visits among the recommendations: list, hits, held out, hit rate", quality)
+    return JobResult(recommended, {"hits": quality})
+
+
 __all__ = [
     "JobResult",
     "FRIENDSHIPS_SCHEMA",
@@ -367,6 +395,7 @@ __all__ = [
     "review_business_join_job",
     "sentiment_ranking_job",
     "matched_sentiment_ranking_job",
+    "business_recommendation_job",
 ]
 
 
