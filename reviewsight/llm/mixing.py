@@ -7,14 +7,12 @@ their sizes reaches it.  The keys come from a hash of the document id, so
 reruns choose the same documents.
 
 The running sums never need all documents of a source in one task.  Sizes are
-first summed in about sqrt(n) bins of the key; only the bin in which the
-target is reached is sorted by document.
+summed in bins of the key, and the bin in which the target is reached is cut
+into bins again until it holds few documents; only these are sorted.
 """
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +26,8 @@ MIX_SHARE = 1.5
 #: No document is taken more often.
 MAX_EPOCHS = 2
 SEED = 20
+#: Bins that a range of keys is cut into, and the documents of one bin that a task may sort.
+BINS, SORTED_ROWS = 1_000, 20_000
 
 
 def word_count(text: str) -> Column:
@@ -42,13 +42,9 @@ def quality_weight(text: str) -> Column:
 
 
 def sampling_key(doc_id: str, weight: Column) -> Column:
-    """``1 - u ** (1 / weight)`` for a uniform ``u`` from the document id.
-
-    It orders documents as exponential keys divided by their weights do, and
-    lies between 0 and 1.
-    """
+    """``-ln(u) / weight`` for a uniform ``u`` from the document id."""
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(SEED), doc_id), 11) + 0.5) / float(1 << 53)
-    return 1 - F.pow(u, 1 / weight)
+    return -F.log(u) / weight
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -80,55 +76,73 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
+def last_bins(sized: DataFrame, needs: DataFrame) -> DataFrame:
+    """Per source the range of keys, ``low`` to ``high``, in which ``rest`` words are reached.
+
+    ``before`` are the words below the range.  A range that holds more than
+    ``SORTED_ROWS`` documents is cut again, unless they all have one key.
+    """
+    while needs.where((F.col("n") > SORTED_ROWS) & (F.col("low") < F.col("high"))).head(1):
+        width = F.col("high") - F.col("low")
+        place = F.when(width > 0, F.floor((F.col("key") - F.col("low")) / width * BINS)).otherwise(0)
+        bins = (
+            within(sized, needs)
+            .groupBy("of", "rest", "before", F.least(place, F.lit(BINS - 1)).alias("bin"))
+            .agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
+        )
+        until = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("bin"))
+        reached = bins.withColumn("until", until).where(F.col("until") >= F.col("rest"))
+        first = F.min(F.struct("bin", (F.col("until") - F.col("size")).alias("before"), "low", "high", "n")).alias("first")
+        needs = stored(reached.groupBy("of", "rest").agg(first).select("of", "rest", "first.*").drop("bin"), "mix-bins")
+    return needs
+
+
+def within(sized: DataFrame, needs: DataFrame) -> DataFrame:
+    """Documents whose key lies in the range of their source."""
+    own = F.col("source").eqNullSafe(F.col("of")) & F.col("key").between(F.col("low"), F.col("high"))
+    return sized.select("source", "size", "key").join(needs, own).drop("source")
+
+
 def selection(sized: DataFrame) -> DataFrame:
-    """Per source: ``target``, whole ``epochs``, and ``last_key``, up to which documents are taken once more.
+    """Per source: ``target``, whole ``epochs``, and up to which key documents are taken once more.
 
     ``sized`` has ``source``, ``size`` and ``key`` per document and is read
     several times.  The document in which the target is reached is taken if
-    that brings the sum nearer to it.
+    that brings the sum nearer to it.  Documents are taken up to ``last_key``;
+    where that is null, only those below ``first_key``.
     """
-    bins = isqrt(sized.count()) + 1
-    binned = sized.withColumn("bin", F.floor(F.col("key") * bins))
-    in_bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
-    targets = source_targets(in_bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")))
-    targets = stored(
-        targets.withColumn(
-            "epochs",
-            F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0),
-        ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")),
-        "mix-targets",
-    )
-    needs = targets.select(F.col("source").alias("of"), "rest")
-    in_order = Window.partitionBy("source").orderBy("bin")
-    reached = (
-        in_bins.withColumn("sum", F.sum("bin_size").over(in_order))
-        .join(needs, F.col("source").eqNullSafe(F.col("of")))
-        .where((F.col("rest") > 0) & (F.col("sum") >= F.col("rest")))
-        .groupBy("of", "rest")
-        .agg(F.min(F.struct("bin", F.col("sum") - F.col("bin_size"))).alias("at"))
-        .select("of", "rest", F.col("at.bin").alias("at_bin"), F.col("at.col2").alias("before"))
+    sources = stored(
+        sized.groupBy("source").agg(
+            F.sum("size").alias("source_size"), F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")
+        ),
+        "mix-sources",
     )
-    by_key = Window.partitionBy("source").orderBy("key")
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = stored(source_targets(sources).withColumn("epochs", epochs), "mix-targets")
+    rest = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")
+    needs = targets.select(F.col("source").alias("of"), rest).where("rest > 0")
+    ranges = sources.select("source", F.lit(0).cast("long").alias("before"), "low", "high", "n")
+    needs = needs.join(ranges, F.col("source").eqNullSafe(F.col("of"))).drop("source")
+    until = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("key"))
     last = (
-        binned.join(reached, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("at_bin")))
-        .groupBy("source", "key", "rest", "before")
+        within(sized, last_bins(sized, needs))
+        .groupBy("of", "key", "rest", "before")
         .agg(F.sum("size").alias("size"))
-        .withColumn("sum", F.col("before") + F.sum("size").over(by_key))
-        .groupBy("source")
+        .withColumn("until", until)
+        .groupBy("of")
         .agg(
-            F.max(F.when(F.col("sum") - F.col("size") / 2 <= F.col("rest"), F.col("key"))).alias("last_key"),
+            F.max(F.when(F.col("until") - F.col("size") / 2 <= F.col("rest"), F.col("key"))).alias("last_key"),
             F.min("key").alias("first_key"),
         )
     )
-    # Without a document to take in that bin, all keys below it are taken.
-    last = last.select(F.col("source").alias("of"), F.coalesce("last_key", F.col("first_key") - 1e-16).alias("last_key"))
     chosen = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-    return stored(chosen.select("source", "source_size", "target", "epochs", "last_key"), "mix-selection")
+    return stored(chosen.select("source", "source_size", "target", "epochs", "last_key", "first_key"), "mix-selection")
 
 
 def copies(key: Column) -> Column:
     """How often the mix takes a document, from the columns of ``selection``."""
-    return (F.col("epochs") + F.when(key <= F.col("last_key"), 1).otherwise(0)).cast("int")
+    once_more = F.coalesce(key <= F.col("last_key"), key < F.col("first_key"), F.lit(False))
+    return (F.col("epochs") + once_more.cast("int")).cast("int")
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
