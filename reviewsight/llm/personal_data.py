@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsight.llm.texts import text_function
+from reviewsight.llm.texts import text_function, touching
 
 #: Kinds that are kept by their validator alone, in the order in which spans at one place are listed.
 CERTAIN = ("email", "ip", "card", "phone")
@@ -30,11 +30,23 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=\x20?[A-Z0-9])")
 ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])")
 DIGITS = re.compile(r"[0-9]")
 
+#: Length of an international bank account number (IBAN) by country.
+IBAN_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18"
+    " FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20"
+    " LU20 LV21 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19"
+    " SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
+#: The part of an account number after country and check digits, by country.
+ACCOUNT = {
+    country[:2]: re.compile(rf"(?:\x20?[A-Z0-9]){{{int(country[2:]) - 4}}}(?![A-Za-z0-9])") for country in IBAN_LENGTHS.split()
+}
+
 #: Words near a span that speak for its kind.
 CONTEXT = {
     "iban": re.compile(r"\b(?:iban|account|konto|compte|cuenta|bank)\b", re.I),
@@ -55,6 +67,16 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def accounts(text: str) -> list[tuple[int, int]]:
+    """Account numbers of the length their country uses, with the right check digits."""
+    found = []
+    for head in IBAN.finditer(text):
+        account = ACCOUNT[head[1]].match(text, head.end()) if head[1] in ACCOUNT else None
+        if account and mod_97((head[0] + account[0]).replace(" ", "")):
+            found.append((head.start(), account.end()))
+    return found
+
+
 def emails(text: str) -> list[tuple[int, int]]:
     """E-mail addresses, found from each ``@`` outwards so that long runs without one cost nothing."""
     found, free, at = [], 0, text.find("@")
@@ -94,14 +116,14 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, float]]:
             for m in PHONE.finditer(text)
             if 9 <= len(DIGITS.findall(m[0])) <= 15
         ]
-        proposed = [("iban", 0.7, m) for m in IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
-        proposed += [("id_number", 0.3, m) for m in ID_NUMBER.finditer(text)]
-        proposed += [("local_phone", 0.3, m) for m in LOCAL_PHONE.finditer(text)]
-        taken = [(a, b) for _, a, b, _ in found]
-        for kind, score, m in proposed:
-            score += 0.3 * near(text, *m.span(), kind)
-            if score >= MIN_SCORE and not any(a < m.end() and m.start() < b for a, b in taken):
-                found.append((kind, *m.span(), score))
+        proposed = [("iban", 0.7, span) for span in accounts(text)]
+        proposed += [("id_number", 0.3, m.span()) for m in ID_NUMBER.finditer(text)]
+        proposed += [("local_phone", 0.3, m.span()) for m in LOCAL_PHONE.finditer(text)]
+        taken = touching((a, b) for _, a, b, _ in found)
+        for kind, score, span in proposed:
+            score += 0.3 * near(text, *span, kind)
+            if score >= MIN_SCORE and not taken(*span):
+                found.append((kind, *span, score))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -114,7 +114,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of credentials and keys in each text."""
     docs = table(spark, data_dir, "documents")
-    return span_digests(docs, secrets.secrets(F.col("text")), secrets.CERTAIN)
+    return span_digests(docs, secrets.secrets(F.col("text"), secrets.common_words(docs)), secrets.CERTAIN)
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ never exists twice in a Python worker's memory.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -34,6 +36,19 @@ def word_bytes(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def touching(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A function that tells whether a span from start to end overlaps any of ``spans``."""
+    ordered = sorted(spans)
+    starts = [start for start, _ in ordered]
+    farthest = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and farthest[before - 1] > start
+
+    return overlaps
+
+
 def text_function(make: Callable[[], Callable], returns: str) -> Callable[[Column], Column]:
     """A column function that applies ``make()`` to every value of a text column.
 
