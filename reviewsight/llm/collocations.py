@@ -38,7 +38,7 @@ END = b"."
 _one_end = bytes.maketrans(PIECE_ENDS, END * len(PIECE_ENDS))
 
 #: Words in a block; only a longer text makes a larger block.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 400_000
 
 
 
@@ -55,13 +55,14 @@ LONGER = relation_of(first=pa.int64(), second=pa.int64())
 class Numbers(dict):
     """Numbers words by language in the order of their first occurrence."""
 
-    def __init__(self, words: list[tuple[str, bytes]], lang: str) -> None:
+    def __init__(self, words: list[bytes], langs: list[str], lang: str) -> None:
         super().__init__({END: -1})
-        self.words, self.lang = words, lang
+        self.words, self.langs, self.lang = words, langs, lang
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
-        self.words.append((self.lang, word))
+        self.words.append(word)
+        self.langs.append(self.lang)
         return number
 
 
@@ -69,14 +70,13 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as numbers of words, -1 between pieces, with the words and their counts."""
     phrase = WORDS.field("phrases").type.value_type
     numbers = count(TaskContext.get().partitionId() << 33)
-    words, known, starts = [], {}, array("i")
+    words, langs, known, starts = [], [], {}, array("i")
 
     def block() -> pa.RecordBatch:
         places = np.frombuffer(starts, np.int32)
-        langs, texts = zip(*words)
         columns = [
             pa.array(langs, pa.string()),
-            pa.array(texts, pa.binary()).cast(pa.string()),
+            pa.array(words, pa.binary()).cast(pa.string()),
             pa.array(np.bincount(places[places >= 0], minlength=len(words)), pa.int64()),
         ]
         return packed(WORDS, next(numbers), places, pa.StructArray.from_arrays(columns, fields=list(phrase)))
@@ -86,12 +86,12 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lang, text = batch["lang"][i].as_py(), batch["text"][i].as_py()
             if text:
                 found = text.encode().lower().translate(_one_end).replace(END, b" . ").split()
-                known.setdefault(lang, Numbers(words, lang))
+                known.setdefault(lang, Numbers(words, langs, lang))
                 starts.extend(map(known[lang].__getitem__, found))
                 starts.append(-1)
             if len(starts) >= BLOCK_WORDS and words:
                 yield block()
-                words, known, starts = [], {}, array("i")
+                words, langs, known, starts = [], [], {}, array("i")
     if words:
         yield block()
 
