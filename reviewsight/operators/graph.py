@@ -60,10 +60,14 @@ def _by_direction(degrees: DataFrame) -> DataFrame:
     )
 
 
+def nodes_per_degree(degrees: DataFrame) -> DataFrame:
+    """The histogram of a table made by :func:`node_degrees`."""
+    return _by_direction(degrees).groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("n_nodes"))
+
+
 def degree_histogram(friendships: DataFrame) -> DataFrame:
     """Nodes per direction and degree value, zero degrees included."""
-    per = _by_direction(node_degrees(friendships))
-    return per.groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("n_nodes"))
+    return nodes_per_degree(node_degrees(friendships))
 
 
 def median_degree(friendships: DataFrame) -> DataFrame:
@@ -117,16 +121,19 @@ def median_degree_compat(friendships: DataFrame) -> DataFrame:
     return picks.select("direction", median.cast("double").alias("median_degree"))
 
 
+def top_nodes(degrees: DataFrame, by: str, then: str, k: int) -> DataFrame:
+    """The ``k`` nodes of highest degree ``by`` in a table made by :func:`node_degrees`, ties by node id."""
+    return top_k(degrees.select("node", by, then), [F.col(by).desc(), F.col("node").asc()], k)
+
+
 def top_in_degree(friendships: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nodes of highest in-degree, ties by node id."""
-    deg = node_degrees(friendships).select("node", "in_degree", "out_degree")
-    return top_k(deg, [F.col("in_degree").desc(), F.col("node").asc()], k)
+    return top_nodes(node_degrees(friendships), "in_degree", "out_degree", k)
 
 
 def top_out_degree(friendships: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nodes of highest out-degree, ties by node id."""
-    deg = node_degrees(friendships).select("node", "out_degree", "in_degree")
-    return top_k(deg, [F.col("out_degree").desc(), F.col("node").asc()], k)
+    return top_nodes(node_degrees(friendships), "out_degree", "in_degree", k)
 
 
 def reviewer_degree_activity(reviews: DataFrame, friendships: DataFrame) -> DataFrame:

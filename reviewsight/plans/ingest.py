@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.operators.quality import clean_reviews, review_quarantine
 from reviewsight.operators.sentiment import sentiment_totals
-from reviewsight.settings import committed_children, mark_committed, new_attempt_name
+from reviewsight.settings import committed_children, mark_committed, new_attempt_name, next_number
 
 
 def ingest_reviews(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def ingest_reviews(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     committed run, so a rerun replaces what they see and never appends to it;
     earlier runs stay untouched until their owner removes them.
     """
-    number = len(committed_children(spark, out_dir, "run=")) + 1
+    number = next_number(spark, out_dir, "run=")
     run = posixpath.join(out_dir, f"run={number:08d}-{new_attempt_name()}")
     review_quarantine(raw).write.parquet(posixpath.join(run, "quarantine"))
     clean = clean_reviews(raw).withColumn("year", F.year("ts"))

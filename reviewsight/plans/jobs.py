@@ -48,9 +48,10 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
 
 
 def show(title: str, df: DataFrame, n: int = 20) -> None:
-    """Print a small result under a title."""
-    print(f"== {title}")
-    for row in df.limit(n).collect():
+    """Print a result under a title, which says so where only the first ``n`` rows follow."""
+    rows = df.limit(n + 1).collect()
+    print(f"== {title}" + (f" (first {n} rows)" if len(rows) > n else ""))
+    for row in rows[:n]:
         print("\t".join("" if v is None else str(v) for v in row))
 
 
@@ -117,19 +118,19 @@ def review_statistics_job(
     figures = review_figures(spread(reviews))
     reports = {"reviews_per_year": R.reviews_per_year(reviews), "top_businesses": R.top_businesses(reviews, 10)}
     if verbose:
+        figures = durable(figures)
         show("review figures", figures)
         for name, df in reports.items():
             show(name, df, 1000)
     return JobResult(figures, reports)
 
 
-def degree_figures(friendships: DataFrame) -> DataFrame:
+def degree_figures(hist: DataFrame) -> DataFrame:
     """Node and edge counts, mean and exact median degrees as one row.
 
     All figures are read off the degree histogram (one row per direction and
     degree value) in a single aggregate.
     """
-    hist = G.degree_histogram(friendships)
     out = F.col("direction") == "out"
     inn = F.col("direction") == "in"
     n_nodes = F.coalesce(F.sum(F.when(out, F.col("n_nodes"))), F.lit(0))
@@ -156,11 +157,12 @@ def degree_statistics_job(
 ) -> JobResult:
     """Degree figures of the friendship graph, with histograms and top-10 lists."""
     edges = read_input(spark, edges_path, "friendships", fmt)
-    figures = degree_figures(edges)
+    degrees = durable(G.node_degrees(edges))
+    figures = degree_figures(G.nodes_per_degree(degrees))
     reports = {
-        "degree_histogram": G.degree_histogram(edges).orderBy("direction", "degree"),
-        "top_in_degree": G.top_in_degree(edges, 10),
-        "top_out_degree": G.top_out_degree(edges, 10),
+        "degree_histogram": G.nodes_per_degree(degrees).orderBy("direction", "degree"),
+        "top_in_degree": G.top_nodes(degrees, "in_degree", "out_degree", 10),
+        "top_out_degree": G.top_nodes(degrees, "out_degree", "in_degree", 10),
     }
     if verbose:
         show("degree figures", figures)
@@ -178,6 +180,14 @@ def _as_text(df: DataFrame, section: str, key: str, value_cols: list[str]) -> Da
     )
 
 
+SECTIONS = [
+    "table_counts", "review_figures", "reviews_per_year", "top_businesses", "top_reviewers", "avg_rating_by_city",
+    "top_categories", "postal_centroids", "degree_figures", "top_in_degree", "top_out_degree",
+]
+#: Sections that grow with the listing; only their first rows are printed.
+GROWING_SECTIONS = {"avg_rating_by_city", "postal_centroids"}
+
+
 def statistics_report_job(
     spark: SparkSession,
     reviews_path: str,
@@ -202,7 +212,8 @@ def statistics_report_job(
     centroids = B.postal_centroids(businesses)
     cities = B.avg_rating_by_city(businesses)
     figures = review_figures(spread(reviews))
-    degree = degree_figures(edges)
+    degrees = durable(G.node_degrees(edges))
+    degree = degree_figures(G.nodes_per_degree(degrees))
 
     def unpivot(df: DataFrame, section: str) -> DataFrame:
         cols = df.columns
@@ -223,8 +234,8 @@ def statistics_report_job(
         _as_text(B.top_categories(businesses, 10), "top_categories", "rank", ["categories", "n_businesses"]),
         _as_text(centroids, "postal_centroids", "postal_code", ["latitude", "longitude", "n_businesses"]),
         unpivot(degree, "degree_figures"),
-        _as_text(G.top_in_degree(edges, 10), "top_in_degree", "rank", ["node", "in_degree", "out_degree"]),
-        _as_text(G.top_out_degree(edges, 10), "top_out_degree", "rank", ["node", "out_degree", "in_degree"]),
+        _as_text(G.top_nodes(degrees, "in_degree", "out_degree", 10), "top_in_degree", "rank", ["node", "in_degree", "out_degree"]),
+        _as_text(G.top_nodes(degrees, "out_degree", "in_degree", 10), "top_out_degree", "rank", ["node", "out_degree", "in_degree"]),
     ]
     report = parts[0]
     for p in parts[1:]:
@@ -233,14 +244,11 @@ def statistics_report_job(
     if tsv_dir is not None:
         files = sinks.write_tsv_report(per_year, centroids, cities, tsv_dir)
     if verbose:
-        # Per-city and per-postal-code sections grow with the listing: print their head only.
-        sections = [
-            "table_counts", "review_figures", "reviews_per_year", "top_businesses", "top_reviewers",
-            "avg_rating_by_city", "top_categories", "postal_centroids", "degree_figures",
-            "top_in_degree", "top_out_degree",
-        ]
-        for name, part in zip(sections, parts):
-            show(name, part.select("item", "value"), 50)
+        # Stored, so that each section is computed once for the printout and the result.
+        report = durable(report)
+        for name in SECTIONS:
+            section = report.where(F.col("section") == name).select("item", "value")
+            show(name, section, 50 if name in GROWING_SECTIONS else 1000)
     return JobResult(report, {}, files)
 
 

@@ -9,13 +9,21 @@ latest row of each review id over all versions.
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsight.functions.time import epoch_prefix
 from reviewsight.operators.sentiment import sentiment_totals
-from reviewsight.settings import committed_children, durable, mark_committed, new_attempt_name, small_side
+from reviewsight.settings import (
+    committed_children,
+    durable,
+    mark_committed,
+    new_attempt_name,
+    next_number,
+    small_side,
+)
 
 REVIEW = "review_id string, user_id string, business_id string, review_text string, review_date string"
 TOTALS = "business_id string, n_reviews bigint, sentiment bigint"
@@ -40,6 +48,25 @@ def read_all_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(REVIEW).parquet(*folders) if folders else spark.createDataFrame([], REVIEW)
 
 
+def stored_rows(spark: SparkSession, table_dir: str, ids: DataFrame) -> DataFrame:
+    """The rows of :func:`read_all_versions` whose ``review_id`` is in ``ids``.
+
+    A first pass reads nothing but ids, to name the files that hold any of
+    them; texts are only read from those.
+    """
+    every = read_all_versions(spark, table_dir)
+    wanted = small_side(ids.select("review_id"))
+    files = []
+    if versions(spark, table_dir):
+        places = every.select("review_id", F.col("_metadata.file_path").alias("file"))
+        holding = places.join(wanted, "review_id", "left_semi").select("file").distinct()
+        # Spark gives these paths escaped, and takes them unescaped.
+        files = [unquote(row.file) for row in holding.collect()]
+    if not files:
+        return spark.createDataFrame([], REVIEW)
+    return spark.read.schema(REVIEW).parquet(*files).join(wanted, "review_id", "left_semi")
+
+
 def read_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored reviews, one row per review id."""
     latest = latest_versions(read_all_versions(spark, table_dir))
@@ -66,8 +93,7 @@ def refresh_reviews(
     One table must not be refreshed by two runs at a time.
     """
     arrived = durable(latest_versions(delivery))
-    stored = read_all_versions(spark, table_dir).join(small_side(arrived.select("review_id")), "review_id", "left_semi")
-    before = latest_versions(stored).withColumnRenamed("version", "old")
+    before = latest_versions(stored_rows(spark, table_dir, arrived)).withColumnRenamed("version", "old")
     changed = durable(
         arrived.join(before, "review_id", "left").where(F.col("old").isNull() | (F.col("version") > F.col("old")))
     )
@@ -90,7 +116,7 @@ def refresh_reviews(
         .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("sentiment").alias("sentiment"))
         .where("n_reviews > 0")
     )
-    number = len(versions(spark, table_dir)) + 1
+    number = next_number(spark, table_dir, "version=")
     target = posixpath.join(table_dir, f"version={number:08d}-{new_attempt_name()}")
     rows("version").write.parquet(posixpath.join(target, "reviews"))
     totals.write.parquet(posixpath.join(target, "totals"))

@@ -171,3 +171,12 @@ def committed_children(spark: SparkSession, parent: str, prefix: str) -> list[st
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
             names.append(name)
     return sorted(names)
+
+
+def next_number(spark: SparkSession, parent: str, prefix: str) -> int:
+    """One more than the highest number of the committed folders named ``<prefix><number>-<attempt>``.
+
+    Counting the folders instead would repeat numbers once their owner removes old ones.
+    """
+    names = committed_children(spark, parent, prefix)
+    return max((int(name[len(prefix) :].split("-")[0]) for name in names), default=0) + 1

@@ -6,8 +6,10 @@ losing or double-counting rows.  Running totals live in Spark's state store
 (``outputMode("update")``); each micro-batch's changed keys are written by
 ``foreachBatch`` into a fresh attempt folder under a folder named after the
 batch id, committed last.  Readers use one committed attempt per batch id, so
-a replayed batch never adds to its earlier output and nothing is deleted, and
-they resolve the latest value of each key (an upsert by key, merged on read).
+a replayed batch never adds to its earlier output and nothing is deleted.  At
+the end of a run the changes since the last snapshot are merged into a new
+one: a plain Parquet folder with one row per key.  Batch folders that a
+snapshot covers are never read again, so their owner may remove them.
 
 The jobs here run with ``trigger(availableNow=True)``: they process every file
 present, in micro-batches, then stop.  The same queries run continuously with
@@ -27,6 +29,7 @@ from reviewsight.settings import committed_children, mark_committed, new_attempt
 from reviewsight.sources.tables import REVIEWS_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT = "snapshot="
 
 
 def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -64,28 +67,56 @@ def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(n for n in names if n.startswith(BATCH_COLUMN + "="))
 
 
-def read_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """One committed attempt per batch id of a batch log, with its ``batch_id`` column."""
-    paths = []
+def batch_number(folder: str) -> int:
+    """The batch id in the name of a batch folder or a snapshot."""
+    return int(folder.split("=")[1].split("-")[0])
+
+
+def committed_batches(spark: SparkSession, table_dir: str, after: int = -1) -> dict[int, str]:
+    """The folder of one committed attempt for each batch id above ``after``."""
+    found = {}
     for batch in _batch_folders(spark, table_dir):
-        attempts = committed_children(spark, posixpath.join(table_dir, batch), "attempt=")
-        if attempts:
-            paths.append(posixpath.join(table_dir, batch, attempts[-1]))
+        if batch_number(batch) > after:
+            attempts = committed_children(spark, posixpath.join(table_dir, batch), "attempt=")
+            if attempts:
+                found[batch_number(batch)] = posixpath.join(table_dir, batch, attempts[-1])
+    return found
+
+
+def read_batches(spark: SparkSession, table_dir: str, after: int = -1) -> DataFrame | None:
+    """The rows of :func:`committed_batches`, with their ``batch_id``."""
+    paths = committed_batches(spark, table_dir, after).values()
     if not paths:
         return None
     return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
 
 
-def read_upserts(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest row of each key across the batch folders of an upsert log."""
-    log = read_batches(spark, table_dir)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
+    """The folder with the current row of each key as of the last finished run; readable as plain Parquet."""
+    names = committed_children(spark, table_dir, SNAPSHOT)
+    return posixpath.join(table_dir, names[-1]) if names else None
+
+
+def merge_upserts(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """Merge the batches since the last snapshot into a new one, and return its rows.
+
+    Reads the last snapshot and the batches after it, never the whole log.
+    """
+    last = latest_snapshot(spark, table_dir)
+    covered = batch_number(posixpath.basename(last)) if last else -1
+    changes = read_batches(spark, table_dir, covered)
+    if changes is not None:
+        newest = max(committed_batches(spark, table_dir, covered))
+        rows = changes.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+        if last:
+            before = spark.read.schema(schema).parquet(last)
+            rows = rows.unionByName(before.withColumn(BATCH_COLUMN, F.lit(covered).cast("long")))
+        values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+        current = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("current"))
+        last = posixpath.join(table_dir, f"{SNAPSHOT}{newest:012d}-{new_attempt_name()}")
+        current.select(*keys, "current.*").write.parquet(last)
+        mark_committed(spark, last)
+    return spark.read.schema(schema).parquet(last) if last else spark.createDataFrame([], schema)
 
 
 def _run(query_builder, checkpoint_dir: str) -> None:
@@ -117,7 +148,7 @@ def streaming_business_sentiment(
         F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("sentiment"),
     )
     _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(table_dir)), checkpoint_dir)
-    return read_upserts(spark, table_dir, ["business_id"], "business_id string, n_reviews bigint, sentiment bigint")
+    return merge_upserts(spark, table_dir, ["business_id"], "business_id string, n_reviews bigint, sentiment bigint")
 
 
 def streaming_reviews_per_year(
@@ -131,7 +162,7 @@ def streaming_reviews_per_year(
     years = stream.select(F.year(review_timestamp("review_date")).alias("year")).where(F.col("year").isNotNull())
     counts = years.groupBy("year").agg(F.count(F.lit(1)).alias("n_reviews"))
     _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(table_dir)), checkpoint_dir)
-    return read_upserts(spark, table_dir, ["year"], "year int, n_reviews bigint")
+    return merge_upserts(spark, table_dir, ["year"], "year int, n_reviews bigint")
 
 
 def streaming_daily_review_counts(
@@ -161,7 +192,7 @@ def streaming_daily_review_counts(
         _write_attempt(batch.groupBy("day").agg(F.count(F.lit(1)).alias("new_users")), users_dir, batch_id)
 
     _run(firsts.writeStream.outputMode("append").foreachBatch(count_new_pairs), posixpath.join(checkpoint_dir, "users"))
-    rows = read_upserts(spark, rows_dir, ["day"], "day date, n_reviews bigint")
+    rows = merge_upserts(spark, rows_dir, ["day"], "day date, n_reviews bigint")
     new_users = read_batches(spark, users_dir)
     if new_users is None:
         return spark.createDataFrame([], "day date, n_reviews bigint, n_users bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewsight.plans import ingest as I
 from reviewsight.plans import from_tables as q
+from reviewsight.settings import mark_committed
 from reviewsight.sources import tables as tb
 
 
@@ -37,3 +38,12 @@ def test_merge_refuses_repeated_batch(spark, sf001, tmp_out):
             I.batch_totals(reviews, lexicon, stop).collect()}
     assert {r.business_id: (r.n_reviews, r.sentiment) for r in merged.collect()} == want
     assert {r.business_id: (r.n_reviews, r.sentiment) for r in repeated.collect()} == want
+
+
+def test_runs_are_numbered_from_the_highest(spark, sf001, tmp_out):
+    # As if runs 1 to 4 had been removed by their owner.
+    kept = os.path.join(tmp_out, "run=00000005-20200101T000000-a")
+    os.makedirs(kept)
+    mark_committed(spark, kept)
+    I.ingest_reviews(spark, tb.reviews(spark, sf001).limit(5), tmp_out)
+    assert os.path.basename(I.latest_run(spark, tmp_out)).startswith("run=00000006-")

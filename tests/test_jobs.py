@@ -94,3 +94,27 @@ def test_join_job(spark, files):
     assert sorted(r.review_id for r in view.collect()) == ["r1", "r2", "r3", "r4", "r7"]
     for name in ("join_sample", "top_reviewers"):
         assert len([f for f in os.listdir(os.path.join(extract, name)) if f.startswith("part-")]) == 1
+
+
+def test_statistics_report(spark, files, capsys):
+    run = J.statistics_report_job(spark, files["reviews"], files["businesses"], files["edges"], fmt="delimited")
+    found = {}
+    for row in run.result.collect():
+        found.setdefault(row.section, {})[row.item] = row.value
+    assert list(found) == J.SECTIONS
+    assert sorted(found["table_counts"].values()) == ["4", "7", "9"]
+    assert found["reviews_per_year"] == {"2010": "2", "2011": "1", "2012": "4"}
+    assert found["top_businesses"]["1"] == "b1\t3" and found["top_reviewers"]["1"] == "u1\t4"
+    assert found["avg_rating_by_city"]["Toronto"] == "2.0\t1"
+    assert found["postal_centroids"]["85001"] == "33.375\t-112.25\t2"
+    assert found["degree_figures"]["median_in_degree"] == "2.0"
+    assert found["top_out_degree"]["1"] == "a\t4\t1"
+    printed = capsys.readouterr().out
+    assert [line[3:] for line in printed.splitlines() if line.startswith("== ")] == J.SECTIONS
+    assert "2010\t2\n2011\t1\n2012\t4\n" in printed
+
+
+def test_printed_reports_say_what_they_leave_out(spark, capsys):
+    J.show("numbers", spark.range(5), 5)
+    J.show("numbers", spark.range(5).orderBy("id"), 2)
+    assert capsys.readouterr().out == "== numbers\n0\n1\n2\n3\n4\n== numbers (first 2 rows)\n0\n1\n"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import os
 
 from reviewsight.plans import refresh
 
@@ -33,3 +34,19 @@ def test_refresh(spark, tmp_out):
     assert len(refresh.versions(spark, tmp_out)) == 2
     stored = {r.review_id: r.business_id for r in refresh.read_reviews(spark, tmp_out).collect()}
     assert stored == {"r1": "b", "r2": "b", "r3": "b", "r4": "c"}
+
+
+def test_refresh_reads_texts_only_where_needed(spark, tmp_out):
+    # A folder name with characters that paths escape; made-up reviews and an empty word list.
+    folder = os.path.join(tmp_out, "stored reviews 100%25")
+    words = spark.createDataFrame([], "word string, score int")
+    for day in range(3):
+        rows = spark.createDataFrame([review(f"r{day}{i}", "a", "text", str(day)) for i in range(4)], REVIEW)
+        refresh.refresh_reviews(spark, folder, rows.coalesce(1), words, words.select("word"))
+    every = refresh.read_all_versions(spark, folder)
+    wanted = spark.createDataFrame([("r12",), ("new",)], "review_id string")
+    found = refresh.stored_rows(spark, folder, wanted)
+    assert [r.review_id for r in found.collect()] == ["r12"]
+    read = {name for name in found.inputFiles() if "version=" in name}
+    assert len(read) == 1 < len(every.inputFiles())
+    assert refresh.stored_rows(spark, folder, wanted.where("review_id = 'new'")).isEmpty()

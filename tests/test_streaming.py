@@ -72,3 +72,25 @@ def test_windows_close_and_drop_late_rows(spark, tmp_out):
     got = {(r.window_start.hour, r.n_reviews) for r in out.collect() if r.window_start.day == 1}
     assert (10, 2) in got and (14, 1) in got
     assert (10, 3) not in got
+
+
+def test_snapshot_has_one_row_per_key(spark, tmp_out):
+    # Made-up changes of three micro-batches; the second run sees batch 1 again, as after a failure.
+    schema = "year int, n_reviews bigint"
+
+    def batch(number, *rows):
+        RS._write_attempt(spark.createDataFrame(rows, schema), tmp_out, number)
+
+    assert RS.merge_upserts(spark, tmp_out, ["year"], schema).isEmpty()
+    batch(0, (2010, 1), (None, 1))
+    batch(1, (2010, 3))
+    assert {tuple(r) for r in RS.merge_upserts(spark, tmp_out, ["year"], schema).collect()} == {(2010, 3), (None, 1)}
+    first = RS.latest_snapshot(spark, tmp_out)
+    batch(1, (2010, 99))
+    batch(2, (2011, 1), (None, 2))
+    RS.merge_upserts(spark, tmp_out, ["year"], schema)
+    plain = spark.read.parquet(RS.latest_snapshot(spark, tmp_out))
+    assert RS.latest_snapshot(spark, tmp_out) != first
+    assert sorted(map(tuple, plain.collect()), key=str) == [(2010, 3), (2011, 1), (None, 2)]
+    again = RS.merge_upserts(spark, tmp_out, ["year"], schema)
+    assert again.inputFiles() == plain.inputFiles()
