@@ -3,7 +3,11 @@
 A vector belongs to the cell of its nearest centroid and also visits earlier
 cells whose centroid is almost as near, so that all pairs on both sides of a
 border meet.  A pair counts only in the earlier of its two home cells.
-Cells are split into blocks, and every pair of blocks is one matrix product.
+
+Vectors are moved in large blocks.  Where cells lie apart, a block belongs to
+one cell, and a vector is sent to the few cells it visits.  Vectors without
+such structure visit very many cells; these are sent once for all cells, and
+the visits are made where two blocks meet.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from reviewsight.llm.components import connected_components
 from reviewsight.llm.hashing import linked_groups
@@ -27,13 +32,23 @@ ITERATIONS = 10
 #: The largest distance of two linked unit vectors.  Times the distance of two centroids, it bounds how
 #: much nearer a vector is to its own than to the other, if it has a link across their border.
 REACH = sqrt(2 - 2 * MIN_COSINE) + 1e-9
-BLOCK = 1_024
+#: Vectors that are moved together, and those of one matrix product.
+BLOCK = 32_768
+TILE = 1_024
+#: The cell of vectors that are sent once for all cells.
+EVERY_CELL = -1
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors; scaling first keeps squares of very large and very small components finite."""
+    vectors = vectors.astype(np.float64)
+    return unit_rows(vectors / np.abs(vectors).max(axis=1, keepdims=True))
+
+
 def spherical_k_means(vectors: np.ndarray, cells: int) -> np.ndarray:
     """Unit centroids of unit vectors; a cell that runs empty keeps its centroid."""
     centroids = vectors[np.linspace(0, len(vectors) - 1, cells).astype(int)]
@@ -46,24 +61,42 @@ def spherical_k_means(vectors: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
-def cell_visits(centroids: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows of vectors with their home cell, once for each cell they are compared in."""
+def cell_visits(
+    vectors: np.ndarray, centroids: np.ndarray, home: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each unit vector, unless known, and a matrix of the cells it is compared in."""
+    if vectors.shape[1] != centroids.shape[1]:
+        return np.zeros(len(vectors), int), np.ones((len(vectors), 1), bool)
     slack = REACH * np.sqrt(np.maximum(2 - 2 * unit_rows(centroids) @ unit_rows(centroids).T, 0)) + 1e-9
+    near = vectors @ centroids.T
+    home = near.argmax(axis=1) if home is None else home
+    close = near >= near.max(axis=1, keepdims=True) - slack[home]
+    return home, close & (np.arange(len(centroids)) <= home[:, None])
+
+
+def cells_lie_apart(vectors: np.ndarray, labels: np.ndarray, centroids: np.ndarray, scale: float) -> bool:
+    """Whether sending vectors to each cell they visit moves fewer rows than sending them once for all cells.
+
+    Judged by a sample of one in ``scale`` vectors.  Every row is copied for each block of its group.
+    """
 
-    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def moved(groups: pd.DataFrame) -> float:
+        sizes = groups.value_counts().to_numpy()
+        return (sizes * np.ceil(sizes * scale / BLOCK)).sum()
+
+    row, cell = np.nonzero(cell_visits(vectors, centroids)[1])
+    return moved(pd.DataFrame({"label": labels[row], "cell": cell})) < moved(pd.DataFrame({"label": labels}))
+
+
+def placed(centroids: np.ndarray, apart: bool, kind: type) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rows of vectors, once for each cell they are sent to."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, part in batch.groupby(batch.embedding.map(len)):
-                vectors = np.stack(part.embedding.to_numpy()).astype(np.float64)
-                # Scaling first keeps squares of very large and very small components finite.
-                vectors = unit_rows(vectors / np.abs(vectors).max(axis=1, keepdims=True))
-                if length == centroids.shape[1]:
-                    near = vectors @ centroids.T
-                    home = near.argmax(axis=1)
-                    close = near >= near.max(axis=1, keepdims=True) - slack[home]
-                    row, cell = np.nonzero(close & (np.arange(len(centroids)) <= home[:, None]))
-                else:
-                    home = np.full(len(part), 0)
-                    row, cell = np.arange(len(part)), home
+                vectors = np.stack(part.embedding.to_numpy()).astype(kind)
+                home, visits = cell_visits(directions(vectors), centroids)
+                row, cell = np.nonzero(visits) if apart else (np.arange(len(part)), EVERY_CELL)
                 yield pd.DataFrame(
                     {
                         "vec_id": part.vec_id.to_numpy()[row],
@@ -75,22 +108,48 @@ def cell_visits(centroids: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Ite
                     }
                 )
 
-    return visits
-
-
-def compare_blocks(group: pd.DataFrame) -> pd.DataFrame:
-    """Links between two blocks of a cell: their number and the least linked id for each vector."""
-    ids, home = group.vec_id.to_numpy(), group.home.to_numpy()
-    vectors = np.frombuffer(b"".join(group.vector), np.float64).reshape(len(ids), -1)
-    cell, low, high = group[["cell", "low", "high"]].iloc[0]
-    linked = vectors @ vectors.T >= MIN_COSINE
-    linked &= (np.minimum(home[:, None], home[None]) == cell) & (ids[:, None] != ids[None])
-    if low != high:
-        own = group.own.to_numpy()
-        linked &= own[:, None] != own[None]
-    n = linked.sum(axis=1)
-    rows = np.flatnonzero(n)
-    return pd.DataFrame({"vec_id": ids[rows], "n_links": n[rows], "root": ids[linked_groups(linked)[rows]]})
+    return place
+
+
+def compared(centroids: np.ndarray, kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compares two blocks cell by cell: links of each vector, and the least linked one, in every product."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sent_to, low, high = group[["cell", "low", "high"]].iloc[0]
+        ids, own = group.vec_id.to_numpy(), group.own.to_numpy()
+        vectors = directions(np.frombuffer(b"".join(group.vector), kind).reshape(len(ids), -1))
+        home, visits = cell_visits(vectors, centroids, group.home.to_numpy())
+        order = np.argsort(home, kind="stable")
+        found = [(ids[:0], ids[:0], ids[:0])]
+        for cell in np.unique(home) if sent_to == EVERY_CELL else [sent_to]:
+            # Those at home in the cell come first.
+            inside = order[visits[order, cell]]
+            left, right = inside[own[inside] == low], inside[own[inside] == high]
+            for i in range(0, len(left), TILE):
+                for j in range(i if low == high else 0, len(right), TILE):
+                    a, b = left[i : i + TILE], right[j : j + TILE]
+                    if cell not in (home[a[0]], home[b[0]]):
+                        break
+                    linked = vectors[a] @ vectors[b].T >= MIN_COSINE
+                    if not linked.any():
+                        continue
+                    linked &= (np.minimum(home[a][:, None], home[b]) == cell) & (ids[a][:, None] != ids[b])
+                    if low != high or i != j:
+                        rows, columns = linked.any(axis=1), linked.any(axis=0)
+                        linked = linked[np.ix_(rows, columns)]
+                        a = np.concatenate([a[rows], b[columns]])
+                        linked = np.block(
+                            [
+                                [np.zeros((len(linked), len(linked)), bool), linked],
+                                [linked.T, np.zeros((linked.shape[1], linked.shape[1]), bool)],
+                            ]
+                        )
+                    n = linked.sum(axis=1)
+                    rows = np.flatnonzero(n)
+                    found.append((ids[a[rows]], n[rows], ids[a[linked_groups(linked)[rows]]]))
+        return pd.DataFrame(dict(zip(("vec_id", "n_links", "root"), map(np.concatenate, zip(*found)))))
+
+    return compare
 
 
 def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
@@ -106,17 +165,19 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     usable = embeddings.select("vec_id", "label", vector.alias("embedding")).where(
         F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     )
-    sample = usable.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
-    if sample.empty:
-        centroids = np.ones((1, 1))
-    else:
-        usual = sample.embedding.map(len).mode()[0]
-        vectors = unit_rows(np.stack(sample.embedding[sample.embedding.map(len) == usual].to_numpy()))
-        centroids = spherical_k_means(vectors, min(isqrt(embeddings.count()) // 8 + 1, len(vectors)))
+    # Single-precision components are moved as such; products are always in double precision.
+    kind = np.float32 if isinstance(embeddings.schema["embedding"].dataType.elementType, FloatType) else np.float64
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
+    centroids, apart = np.ones((1, 1)), False
+    if len(sample):
+        lengths, rows = sample.embedding.map(len), embeddings.count()
+        usual = sample[lengths == lengths.mode()[0]]
+        vectors = directions(np.stack(usual.embedding.to_numpy()))
+        centroids = spherical_k_means(vectors, min(isqrt(rows) // 8 + 1, len(vectors)))
+        apart = cells_lie_apart(vectors, usual.label.to_numpy(), centroids, rows / len(sample))
     visits = usable.mapInPandas(
-        cell_visits(centroids),
-        f"vec_id long, label {usable.schema['label'].dataType.simpleString()},"
-        " length int, cell int, home int, vector binary",
+        placed(centroids, apart, kind),
+        f"vec_id long, label {usable.schema['label'].dataType.simpleString()}, length int, cell int, home int, vector binary",
     )
     visits = stored(visits, "embedding-cells")
     place = ["label", "length", "cell"]
@@ -129,7 +190,7 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
         .withColumn("high", F.greatest("own", "other"))
         .drop("blocks", "other")
         .groupBy(*place, "low", "high")
-        .applyInPandas(compare_blocks, "vec_id long, n_links long, root long")
+        .applyInPandas(compared(centroids, kind), "vec_id long, n_links long, root long")
     )
     found = stored(found, "embedding-links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))

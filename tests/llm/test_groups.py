@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reviewsight.llm import repeated_phrases
+from reviewsight.llm import embedding_dedup, repeated_phrases
 from reviewsight.llm.components import connected_components
 from reviewsight.llm.embedding_dedup import near_duplicate_vectors
 from reviewsight.llm.jaccard_join import shingle_set, similar_documents, verified_edges, without_near_duplicates
@@ -167,6 +167,35 @@ def test_vectors_across_cell_borders(spark):
     assert [found[i] for i in range(1_000)] == ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
 
 
+def test_vectors_in_blocks(spark, monkeypatch):
+    """The same links are found when cells are cut into many blocks, and when blocks hold all cells."""
+    vectors = np.random.default_rng(6).normal(size=(1_000, 3))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 150)
+    for apart in (True, False):
+        monkeypatch.setattr(embedding_dedup, "cells_lie_apart", lambda *_, apart=apart: apart)
+        found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+        assert [found[i] for i in range(1_000)] == links
+
+
+def test_vectors_without_structure_are_moved_once(spark, monkeypatch):
+    """Vectors that would visit most cells are not copied for each of them."""
+    moved, store = {}, embedding_dedup.stored
+
+    def counted(df, purpose):
+        table = store(df, purpose)
+        moved[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(embedding_dedup, "stored", counted)
+    vectors = np.random.default_rng(7).normal(size=(3_000, 64)).tolist()
+    table = spark.createDataFrame([(i, v, i % 3) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert near_duplicate_vectors(table).where("n_links = 0 and kept").count() == 3_000
+    assert moved["embedding-cells"] == 3_000
+
+
 def test_near_duplicate_vectors(spark):
     make = np.random.default_rng(5)
     centres = make.normal(size=(60, 64))
