@@ -31,7 +31,9 @@ def local_competition(businesses: DataFrame, km: float = 5.0) -> DataFrame:
     same or a touching cube, also at the poles and across the date line.  The
     join is on cube and label, which splits a dense town by trade; a pair with
     several labels in common counts under the first of them.  Pairs are
-    counted where they are found and never shuffled.
+    counted where they are found and never shuffled.  Both sides hold several
+    rows per business, far more than a size estimate of the table suggests, so
+    neither is broadcast.
     """
     placed = businesses.where(
         F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
@@ -52,7 +54,7 @@ def local_competition(businesses: DataFrame, km: float = 5.0) -> DataFrame:
     a, b = around.alias("a"), home.alias("b")
     chord = F.sqrt(sum(F.pow(F.col(f"a.{axis}") - F.col(f"b.{axis}"), F.lit(2)) for axis in axes))
     pairs = a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.label") == F.col("b.label"))
         & (F.col("a.cube_x") == F.col("b.cube_x"))
         & (F.col("a.cube_y") == F.col("b.cube_y"))

@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 from reviewsight.operators import reviews as R
+from reviewsight.operators.competition import local_competition
 from reviewsight.plans import from_tables as q
 from tests import bruteforce as bf
 
@@ -82,3 +83,13 @@ def test_approximate_median_degree_lies_in_the_middle(spark, data_dir):
         below = sum(d < got[direction] for d in degrees)
         up_to = sum(d <= got[direction] for d in degrees)
         assert below <= 0.51 * len(degrees) and up_to >= 0.49 * len(degrees)
+
+
+def test_rivals_are_found_without_a_broadcast(spark):
+    """A table that looks small has many rows once it is spread over cubes and labels."""
+    rows = [("a", 4.0, "Pizza, Bars", 40.0, -80.0), ("b", 2.0, "Bars", 40.01, -80.0), ("c", 5.0, "Bars", 41.0, -80.0)]
+    found = local_competition(
+        spark.createDataFrame(rows, "business_id string, stars double, categories string, latitude double, longitude double")
+    )
+    assert "BroadcastHashJoin [label" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert {r.business_id: (r.n_rivals, r.avg_rival_stars) for r in found.collect()} == {"a": (1, 2.0), "b": (1, 4.0), "c": (0, None)}
