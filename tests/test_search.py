@@ -66,3 +66,14 @@ def test_no_reviews(spark, tmp_path):
     empty = spark.createDataFrame([("r", "u", "b", None, None)], tb.REVIEWS_SCHEMA)
     S.build_index(empty, str(tmp_path / "index"))
     assert S.search(spark, str(tmp_path / "index"), spark.createDataFrame([("a",)], "query string")).count() == 0
+
+
+def test_postings_are_stored_as_lists(spark, sf001, tmp_path):
+    """A word has one row for many reviews, and no posting repeats the id of its review."""
+    index = str(tmp_path / "index")
+    S.build_index(tb.reviews(spark, sf001), index)
+    postings = spark.read.parquet(os.path.join(index, "postings"))
+    assert "review_id" not in postings.columns
+    most = max(spark.read.parquet(os.path.join(index, "words")).collect(), key=lambda r: r.n_reviews)
+    lists = [r.review for r in postings.where(postings.word == most.word).collect()]
+    assert len(lists) * 10 < sum(map(len, lists)) == most.n_reviews
