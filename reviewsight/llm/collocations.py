@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reviewsight.llm.storage import Scratch, stored
+from reviewsight.llm.storage import Scratch, dealt_by_block, stored
 from reviewsight.settings import small_side
 
 #: Characters that end a piece; no phrase crosses them.
@@ -148,9 +148,10 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
             named = frequent.join(left, "first").join(right, "second")
             lengths.append(scratch.keep(named.select("id", "lang", F.concat("start", F.array("last")).alias("words"), "f")))
         if size < longest:
-            known = phrases.join(small_side(frequent.select("id", *key)), key).groupBy("block")
-            known = known.agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
-            joined = relation.select("block", "starts").join(known, "block")
+            known = phrases.join(small_side(frequent.select("id", *key)), key).select("block", "number", "id")
+            places, known = dealt_by_block(relation.count(), relation.select("block", "starts"), known)
+            known = known.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
+            joined = places.join(known, "block")
             longer = Scratch(docs.sparkSession, "collocation-phrases")
             with used:
                 relation = longer.keep(joined.mapInArrow(lengthened, from_arrow_schema(LONGER)))
