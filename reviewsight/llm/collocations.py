@@ -8,21 +8,26 @@ three steps:
 1. the relation is joined with itself where a phrase starts one word after
    another one in the same piece, which gives phrases one word longer;
 2. equal phrases are counted over all blocks, and rare ones are dropped;
-3. the relation is semi-joined with the frequent phrases, so that the next
-   length grows from these only.
+3. the frequent phrases go back to their blocks, so that the next length
+   grows from these only.
 
 Neighbours lie next to each other in a sorted relation, so the join of step 1
-is a single pass over two shifted arrays.  Blocks count their own phrases
-first: only one row per block and phrase is shuffled.
+is a single pass over two shifted arrays.  Most phrases of a block are found
+only once or twice there, so steps 2 and 3 would move nearly a row per word.
+Instead a block deals its phrases to parts by a hash, and one row holds all
+phrases that a block has in a part.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewsight.llm.storage import Scratch, dealt_by_block, stored
-from reviewsight.settings import small_side
 
 #: Characters that end a piece; no phrase crosses them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -40,122 +44,189 @@ _one_end = bytes.maketrans(PIECE_ENDS, END * len(PIECE_ENDS))
 #: Words in a block; only a longer text makes a larger block.
 BLOCK_WORDS = 400_000
 
+#: Bytes of text for each part that phrases are dealt to; one task counts a part at a time.
+PART_BYTES = 5_000_000
 
+#: What tells phrases apart: a word with its language, or the two phrases that a longer one is made of.
+WORD = {"word": pa.string()}
+LONGER = {"first": pa.int64(), "second": pa.int64()}
 
-def relation_of(**key: pa.DataType) -> pa.Schema:
-    """A block: the number of the phrase that starts at each place, and the phrases by number."""
-    phrase = pa.struct({**key, "n": pa.int64()})
-    return pa.schema({"block": pa.int64(), "starts": pa.list_(pa.int32()), "phrases": pa.list_(phrase)})
 
+def relation_of(key: dict[str, pa.DataType]) -> pa.Schema:
+    """The phrases that a block has in one part, numbered from ``number``.
 
-WORDS = relation_of(lang=pa.string(), word=pa.string())
-LONGER = relation_of(first=pa.int64(), second=pa.int64())
+    The first row of a block also has the number of the phrase that starts at
+    each place, -1 where none does.  Values are packed, see ``packed``.
+    """
+    numbers = {"block": pa.int64(), "part": pa.int64(), "number": pa.int64()}
+    return pa.schema(numbers | dict.fromkeys(["starts", *key, "n"], pa.binary()))
+
+
+def frequent_of(key: dict[str, pa.DataType]) -> pa.Schema:
+    """The ids of a block's phrases in one part, -1 for rare ones; one row of each part lists its frequent phrases."""
+    phrase = pa.struct({"id": pa.int64(), **key, "f": pa.int64()})
+    return pa.schema({"block": pa.int64(), "number": pa.int64(), "ids": pa.binary(), "frequent": pa.list_(phrase)})
+
+
+def packed(values: np.ndarray | list[bytes]) -> bytes:
+    """Numbers as they lie in memory, words by line; Spark moves both as one value."""
+    return values.tobytes() if isinstance(values, np.ndarray) else b"\n".join(values)
 
 
 class Numbers(dict):
-    """Numbers words by language in the order of their first occurrence."""
+    """Numbers the words of a language in the order of their first occurrence.
 
-    def __init__(self, words: list[bytes], langs: list[str], lang: str) -> None:
+    A word is kept with its language in hexadecimal digits.  The empty word
+    stands for all words of the language.
+    """
+
+    def __init__(self, words: list[bytes], lang: str) -> None:
         super().__init__({END: -1})
-        self.words, self.langs, self.lang = words, langs, lang
+        self.words, self.lang = words, b" " + lang.encode().hex().encode()
+        self.every = self[b""]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
-        self.words.append(word)
-        self.langs.append(self.lang)
+        self.words.append(word + self.lang)
         return number
 
 
-def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as numbers of words, -1 between pieces, with the words and their counts."""
-    phrase = WORDS.field("phrases").type.value_type
     numbers = count(TaskContext.get().partitionId() << 33)
-    words, langs, known, starts = [], [], {}, array("i")
+    words, known, starts = [], {}, array("i")
 
     def block() -> pa.RecordBatch:
         places = np.frombuffer(starts, np.int32)
-        columns = [
-            pa.array(langs, pa.string()),
-            pa.array(words, pa.binary()).cast(pa.string()),
-            pa.array(np.bincount(places[places >= 0], minlength=len(words)), pa.int64()),
-        ]
-        return packed(WORDS, next(numbers), places, pa.StructArray.from_arrays(columns, fields=list(phrase)))
+        n = np.bincount(places[places >= 0], minlength=len(words))
+        for lang in known.values():
+            own = np.fromiter(lang.values(), np.int64)
+            n[lang.every] = n[own[own >= 0]].sum()
+        part = np.fromiter(map(crc32, words), np.int64) % parts
+        return dealt(WORD, next(numbers), places, part, lambda order: [[words[i] for i in order]], n)
 
     for batch in batches:
         for i in range(batch.num_rows):
             lang, text = batch["lang"][i].as_py(), batch["text"][i].as_py()
             if text:
                 found = text.encode().lower().translate(_one_end).replace(END, b" . ").split()
-                known.setdefault(lang, Numbers(words, langs, lang))
+                if lang not in known:
+                    known[lang] = Numbers(words, lang)
                 starts.extend(map(known[lang].__getitem__, found))
                 starts.append(-1)
-            if len(starts) >= BLOCK_WORDS and words:
+            if len(starts) >= BLOCK_WORDS:
                 yield block()
-                words, langs, known, starts = [], [], {}, array("i")
+                words, known, starts = [], {}, array("i")
     if words:
         yield block()
 
 
-def packed(schema: pa.Schema, block: int, starts: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """One row of a relation; equal phrases have one number, -1 stands where none starts."""
-    columns = [pa.array(starts, pa.int32()), phrases]
-    lists = [pa.ListArray.from_arrays([0, len(c)], c).cast(field.type) for c, field in zip(columns, list(schema)[1:])]
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists], schema=schema)
+def dealt(
+    key: dict[str, pa.DataType], block: int, starts: np.ndarray, part: np.ndarray, keys: Callable, n: np.ndarray
+) -> pa.RecordBatch:
+    """The rows of a block, whose phrases are numbered anew, part by part.
 
+    ``keys(order)`` gives the columns of ``key`` in the new order.
+    """
+    order = np.argsort(part, kind="stable")
+    renumbered = np.full(len(order) + 1, -1, np.int32)
+    renumbered[order] = np.arange(len(order))
+    parts, first = np.unique(part[order], return_index=True)
+    columns = [
+        [packed(values[start:end]) for start, end in zip(first, [*first[1:], len(order)])]
+        for values in (*keys(order), n[order].astype(np.int32))
+    ]
+    places = [packed(renumbered[starts]), *[None] * (len(parts) - 1)][: len(parts)]
+    return pa.RecordBatch.from_pydict(
+        dict(zip(relation_of(key).names, [[block] * len(parts), parts, first, places, *columns])), relation_of(key)
+    )
 
-def lengthened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def lengthened(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Joins each block with itself by adjacent position, for phrases one word longer."""
-    phrase = LONGER.field("phrases").type.value_type
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1)
-            starts = row["starts"].flatten().to_numpy()
-            number, ids = (c.to_numpy() for c in row["frequent"].flatten().flatten())
-            frequent = np.full(max(starts.max(initial=-1), number.max(initial=-1)) + 2, -1)
-            frequent[number] = np.arange(len(ids))
-            starts = frequent[starts]
-            first, second = starts[:-1], starts[1:]
-            both = np.flatnonzero((first >= 0) & (second >= 0))
-            keys, places, n = np.unique(
-                first[both] * len(ids) + second[both], return_inverse=True, return_counts=True
+            known = sorted(batch["known"][i].as_py(), key=lambda row: row["number"])
+            # The last one is for places where no phrase starts.
+            ids = np.frombuffer(b"".join([*(row["ids"] for row in known), packed(np.array([-1]))]), np.int64)
+            starts = np.frombuffer(batch["starts"][i].as_py(), np.int32)
+            frequent = ids[starts] >= 0
+            both = np.flatnonzero(frequent[:-1] & frequent[1:])
+            pairs, places, n = np.unique(
+                starts[both].astype(np.int64) * len(ids) + starts[both + 1], return_inverse=True, return_counts=True
             )
-            longer = np.full(len(first), -1)
+            longer = np.full(len(starts), -1)
             longer[both] = places
             # One gap between two phrases is as good as many.
             longer = longer[(longer >= 0) | (np.roll(longer, 1) >= 0)]
-            columns = [pa.array(c) for c in (ids[keys // len(ids)], ids[keys % len(ids)], n)]
-            found = pa.StructArray.from_arrays(columns, fields=list(phrase))
-            yield packed(LONGER, row["block"][0].as_py(), longer, found)
+            first, second = ids[pairs // len(ids)], ids[pairs % len(ids)]
+            part = (first * 0x9E3779B1 + second * 0x85EBCA77 >> 15) % parts
+            yield dealt(LONGER, batch["block"][i].as_py(), longer, part, lambda order: [first[order], second[order]], n)
+
+
+def counting(key: dict[str, pa.DataType], least: int, parts: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that counts the phrases of one part over all blocks and gives the frequent ones an id."""
+    schema = frequent_of(key)
+    phrase = schema.field("frequent").type.value_type
+
+    def unpacked(values: list[bytes], kind: pa.DataType) -> np.ndarray | list[bytes]:
+        return b"\n".join(values).split(b"\n") if kind == pa.string() else np.frombuffer(b"".join(values), kind.to_pandas_dtype())
+
+    def counted(table: pa.Table) -> pa.Table:
+        kinds = key | {"n": pa.int32()}
+        phrases = pd.DataFrame({name: unpacked(table[name].to_pylist(), kind) for name, kind in kinds.items()})
+        equal = phrases.groupby([*key], sort=False)
+        phrases["f"] = equal["n"].transform("sum").astype(np.int64)
+        phrases["id"] = (equal.ngroup() * parts + table["part"][0].as_py()).where(phrases["f"] >= least, -1)
+        ids = phrases["id"].to_numpy(np.int64)
+        ends = np.cumsum([len(n) // 4 for n in table["n"].to_pylist()])
+        frequent = phrases[ids >= 0].drop_duplicates("id")
+        listed = pa.StructArray.from_arrays([pa.array(frequent[f.name]).cast(f.type) for f in phrase], fields=list(phrase))
+        columns = [
+            table["block"],
+            table["number"],
+            pa.array([packed(ids[start:end]) for start, end in zip([0, *ends], ends)], pa.binary()),
+            pa.ListArray.from_arrays([0, *[len(listed)] * len(ends)], listed).cast(pa.list_(phrase)),
+        ]
+        return pa.table(columns, schema=schema)
+
+    return counted
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """``lang``, ``words`` and ``f`` of all phrases found ``least`` times; ``lang`` and ``n``, the number of words."""
+    """``lang``, ``words`` and ``f`` of all phrases found ``least`` times; ``lang`` and ``n``, the number of words.
+
+    Languages with fewer than ``least`` words have no such phrase and no number.
+    """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     used = Scratch(docs.sparkSession, "collocation-words")
-    relation = used.keep(texts.mapInArrow(word_blocks, from_arrow_schema(WORDS)))
-    totals = scratch.keep(relation.select(F.explode("phrases").alias("p")).groupBy("p.lang").agg(F.sum("p.n").alias("n")))
+    relation = used.keep(texts.mapInArrow(partial(word_blocks, parts=parts), from_arrow_schema(relation_of(WORD))))
     lengths = []
     for size in range(1, longest + 1):
-        phrases = relation.select("block", F.posexplode("phrases").alias("number", "p")).select("block", "number", "p.*")
-        key = ["lang", "word"] if size == 1 else ["first", "second"]
-        frequent = phrases.groupBy(*key).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-        frequent = scratch.keep(frequent.withColumn("id", F.monotonically_increasing_id()))
-        if size == 1:
-            lengths.append(scratch.keep(frequent.select("id", "lang", F.array("word").alias("words"), "f")))
-        else:
-            left = lengths[-1].select(F.col("id").alias("first"), "lang", F.col("words").alias("start"))
-            right = lengths[-1].select(F.col("id").alias("second"), F.element_at("words", -1).alias("last"))
-            named = frequent.join(left, "first").join(right, "second")
-            lengths.append(scratch.keep(named.select("id", "lang", F.concat("start", F.array("last")).alias("words"), "f")))
-        if size < longest:
-            known = phrases.join(small_side(frequent.select("id", *key)), key).select("block", "number", "id")
-            places, known = dealt_by_block(relation.count(), relation.select("block", "starts"), known)
-            known = known.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
-            joined = places.join(known, "block")
-            longer = Scratch(docs.sparkSession, "collocation-phrases")
-            with used:
-                relation = longer.keep(joined.mapInArrow(lengthened, from_arrow_schema(LONGER)))
-            used = longer
+        key = WORD if size == 1 else LONGER
+        longer = Scratch(docs.sparkSession, "collocation-phrases")
+        with used:
+            phrases = relation.select("block", "part", "number", *key, "n").groupBy("part")
+            known = used.keep(phrases.applyInArrow(counting(key, least, parts), from_arrow_schema(frequent_of(key))))
+            frequent = known.select(F.inline("frequent"))
+            if size == 1:
+                lang = F.decode(F.unhex(F.substring_index("word", " ", -1)), "UTF-8").alias("lang")
+                words = scratch.keep(frequent.select("id", lang, F.substring_index("word", " ", 1).alias("word"), "f"))
+                totals = words.where("word = ''").select("lang", F.col("f").alias("n"))
+                lengths.append(words.where("word != ''").select("id", "lang", F.array("word").alias("words"), "f"))
+            else:
+                left = lengths[-1].select(F.col("id").alias("first"), "lang", F.col("words").alias("start"))
+                right = lengths[-1].select(F.col("id").alias("second"), F.element_at("words", -1).alias("last"))
+                named = frequent.join(left, "first").join(right, "second")
+                lengths.append(scratch.keep(named.select("id", "lang", F.concat("start", F.array("last")).alias("words"), "f")))
+            if size < longest:
+                places = relation.where(F.col("starts").isNotNull()).select("block", "starts")
+                places, known = dealt_by_block(places.count(), places, known.select("block", "number", "ids"))
+                known = known.groupBy("block").agg(F.collect_list(F.struct("number", "ids")).alias("known"))
+                grown = places.join(known, "block").mapInArrow(partial(lengthened, parts=parts), from_arrow_schema(relation_of(LONGER)))
+                relation = longer.keep(grown)
+        used = longer
     every = lengths[0]
     for longer in lengths[1:]:
         every = every.union(longer)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewsight.llm import collocations
 
@@ -63,6 +65,23 @@ def test_odd_texts_in_small_blocks(spark, monkeypatch, longest):
     assert same(docs.coalesce(1), 2, longest, 7)
 
 
+def test_phrases_counted_in_many_parts(spark, monkeypatch):
+    # Made-up texts: every phrase is found in several blocks, and the languages share words.
+    rows = [(lang, f"w{i} w{i * i % 7} w{i % 5}, é{i % 3} w{i % 5} w{i % 2}") for i in range(60) for lang in ("en", "a b\n", "é")]
+    monkeypatch.setattr(collocations, "PART_BYTES", 100)
+    assert same(spark.createDataFrame(rows, "lang string, text string").repartition(4), 3, 4)
+
+
+def test_block_moves_one_row_per_part(spark):
+    # Made-up text: 1,000 different words, none of them frequent.
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(1_000)))], "lang string, text string").coalesce(1)
+    schema = from_arrow_schema(collocations.relation_of(collocations.WORD))
+    rows = docs.mapInArrow(partial(collocations.word_blocks, parts=3), schema).collect()
+    assert [row.part for row in rows] == [0, 1, 2]
+    # The empty word counts all words of the language.
+    assert sum(len(row.word.split(b"\n")) for row in rows) == 1_001
+
+
 def test_products_beyond_64_bits(spark):
     phrases = [(["a", "b"], 3_000_000_000), (["a"], 5_000_000_000), (["b"], 7_000_000_001)]
     rows = [("en", words, f) for words, f in phrases]
